@@ -15,15 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runestat.operators.joins import join_small
 from runestat.operators.keywords import TOTAL
 
 # Levels left out of the per-category reports by default: the levels at which
 # the scraped game grants utility rather than attack abilities.
 DEFAULT_EXCLUDED_LEVELS = (2, 6, 10, 12, 16, 20, 22, 26, 30)
 
-# The largest lookup table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def kept_levels(level: Column, excluded: Sequence[int]) -> Column:
     """True for levels not in ``excluded``; null levels are kept."""
@@ -32,17 +30,6 @@ def kept_levels(level: Column, excluded: Sequence[int]) -> Column:
     return level.isNull() | ~level.isin(list(excluded))
 
 
-def join_small(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``lookup``, broadcasting it only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the lookup.  Beyond the
-    bound the join is left to the planner (sort-merge on the key).
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(lookup) if small else lookup, on, how)
-
-
 def with_family(df: DataFrame, families: DataFrame, category: str = "category") -> DataFrame:
     """Add ``family`` from (classname, family) by exact class name; null when absent."""
     lookup = families.select(F.col("classname").alias(category), "family").dropDuplicates([category])
