@@ -6,7 +6,6 @@ import math
 import os
 import sys
 import tempfile
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -70,23 +69,47 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
-    return value
-
-
-def normalized(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
-
-
-def assert_same_rows(spark_df, expected_rows, digits: int = 6) -> None:
-    got = normalized([tuple(r) for r in spark_df.collect()], digits)
-    exp = normalized([tuple(r) for r in expected_rows], digits)
-    missing = exp - got
-    extra = got - exp
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+def _split(row):
+    """(exact part, float part) of a row; floats inside lists go to the float part."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<f>")
+            floats.append(v)
+        elif isinstance(v, (list, tuple)) and v and all(isinstance(x, float) for x in v):
+            exact.append(("<f>", len(v)))
+            floats.extend(v)
+        elif isinstance(v, (list, tuple)):
+            exact.append(tuple(v))
+        else:
+            exact.append(v)
+    return tuple(exact), floats
+
+
+def _close(a: float, b: float, tol: float) -> bool:
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+
+
+def assert_same_rows(spark_df, expected_rows, tol: float = 1e-6) -> None:
+    """The DataFrame's rows equal ``expected_rows`` as a multiset, floats within ``tol``."""
+    got = [tuple(r) for r in (spark_df.collect() if hasattr(spark_df, "collect") else spark_df)]
+    exp = [tuple(r) for r in expected_rows]
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    groups: dict = {}
+    for r in exp:
+        k, f = _split(r)
+        groups.setdefault(k, []).append(f)
+    unmatched = []
+    for r in got:
+        k, f = _split(r)
+        cands = groups.get(k, [])
+        hit = next((i for i, c in enumerate(cands) if all(_close(x, y, tol) for x, y in zip(f, c))), None)
+        if hit is None:
+            unmatched.append(r)
+        else:
+            cands.pop(hit)
+    assert not unmatched, f"unexpected rows {unmatched[:5]}; left over {[k for k, v in groups.items() if v][:5]}"
