@@ -215,3 +215,8 @@ def approx_top_keywords(lines: DataFrame, min_share: float = 0.01, max_tracked:
         F.col("t.count").cast("bigint").alias("n"),
         (F.col("t.count") * 100.0 / F.col("occurrences")).alias("share_pct"),
     )
+
+
+def html_files_keyword_text(pages: DataFrame) -> DataFrame:
+    """(file_name, keyword_text) for pages read one row per file as (file_name, content)."""
+    return with_keyword_text(pages, "content").select("file_name", "keyword_text")

@@ -107,3 +107,9 @@ def read_html_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
     )
+
+
+def schema_report(df: DataFrame) -> DataFrame:
+    """(position, name, type) of each column, 1-based, types in Spark SQL spelling."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, name string, type string")
