@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 UNKNOWN_CATEGORY = "dunno"
 UNKNOWN_LEVEL = -1
 
-# A key is "<category with _ for spaces>_<ASCII digits>"; at least one character
-# must precede the last '_'.
-KEY_PATTERN = "(?s)^(.+)_([0-9]+)$"
-
 # A valid level: optional spaces, an optional sign, ASCII digits, optional spaces.
 LEVEL_PATTERN = "^ *[+-]?[0-9]+ *$"
 
@@ -33,10 +29,13 @@ def parse_key(key: Column) -> Column:
     The level is the run of ASCII digits after the last ``'_'``; the category is
     the text before it with every ``'_'`` turned into a space.  Keys that do not
     have this shape, or whose level overflows an int, give ``('dunno', -1)``.
+    Plain string functions do the split, so no regex backtracks over the key.
     """
-    digits = F.regexp_extract(key, KEY_PATTERN, 2)
-    level = F.when(digits != "", digits.try_cast("int"))
-    name = F.translate(F.regexp_extract(key, KEY_PATTERN, 1), "_", " ")
+    after = F.substring_index(key, "_", -1)
+    before_len = F.length(key) - F.length(after) - 1
+    digits = (F.length(after) > 0) & (F.translate(after, "0123456789", "") == "")
+    level = F.when((before_len >= 1) & digits, after.try_cast("int"))
+    name = F.translate(F.substring(key, 1, before_len), "_", " ")
     ok = level.isNotNull()
     return F.struct(
         F.when(ok, name).otherwise(F.lit(UNKNOWN_CATEGORY)).alias("category"),

@@ -13,57 +13,52 @@ from pyspark.sql import functions as F
 
 from runestat.functions.keys import parse_key
 
-# Greedy groups put the split at the last two commas of the line.
-THREE_FIELDS = "(?s)^(.*),(.*),(.*)$"
-MAX_BIGINT_DIGITS = "^[0-9]+$"
 
-
-def _field(value, idx: int):
-    raw = F.regexp_extract(value, THREE_FIELDS, idx)
-    return F.regexp_replace(raw, "^ ", "")
-
-
-def _quoted_inner(field):
-    ok = (F.length(field) >= 2) & field.startswith("'") & field.endswith("'")
-    return F.when(ok, F.substring(field, 2, F.length(field) - 2))
+# A well-formed line: two quoted fields and a count, split at the last two
+# commas, each field with at most one leading space.  The second field and the
+# count hold no comma, so the match puts the split at the last two commas.
+GOOD_LINE = "(?s)^ ?'(.*)', ?'([^,]*)', ?([0-9]+)$"
 
 
 def parse_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """All lines with their parse: (value, well_formed, class_level, category, level, keyword, n).
 
-    A line is well formed when it has at least two commas, its last field is
-    ASCII digits fitting a 64-bit int, and the first two fields (one leading
-    space dropped) are quoted with ``'`` at both ends.  Text between the outer
-    quotes is kept as is.
+    A line is well formed when, split at its last two commas with one leading
+    space dropped from each field, the first two fields start and end with
+    ``'`` and the third is ASCII digits fitting a 64-bit int.  Text between the
+    outer quotes is kept as is.
     """
     v = F.col(value)
-    has_three = v.rlike(THREE_FIELDS)
-    f1, f2, f3 = _field(v, 1), _field(v, 2), _field(v, 3)
-    n = F.when(f3.rlike(MAX_BIGINT_DIGITS), f3.try_cast("bigint"))
-    staged = lines.select(
-        F.col(value).alias("value"),
-        F.when(has_three, _quoted_inner(f1)).alias("class_level"),
-        F.when(has_three, _quoted_inner(f2)).alias("keyword"),
-        F.when(has_three, n).alias("n"),
-    )
-    ok = F.col("class_level").isNotNull() & F.col("keyword").isNotNull() & F.col("n").isNotNull()
-    return staged.select(
-        "value",
+    n = F.regexp_extract(v, GOOD_LINE, 3).try_cast("bigint")
+    ok = v.rlike(GOOD_LINE) & n.isNotNull()
+    parsed = lines.select(
+        v.alias("value"),
         ok.alias("well_formed"),
-        "class_level",
-        parse_key(F.col("class_level")).alias("_k"),
-        "keyword",
-        "n",
+        F.when(ok, F.regexp_extract(v, GOOD_LINE, 1)).alias("class_level"),
+        F.when(ok, F.regexp_extract(v, GOOD_LINE, 2)).alias("keyword"),
+        F.when(ok, n).alias("n"),
+    )
+    return parsed.select(
+        "value", "well_formed", "class_level", parse_key(F.col("class_level")).alias("_k"), "keyword", "n"
     ).select("value", "well_formed", "class_level", "_k.category", "_k.level", "keyword", "n")
 
 
+def _good_lines(lines: DataFrame, value: str) -> DataFrame:
+    v = F.col(value)
+    n = F.regexp_extract(v, GOOD_LINE, 3).try_cast("bigint")
+    return lines.where(v.rlike(GOOD_LINE)).select(
+        F.regexp_extract(v, GOOD_LINE, 1).alias("class_level"),
+        F.regexp_extract(v, GOOD_LINE, 2).alias("keyword"),
+        n.alias("n"),
+    ).where(F.col("n").isNotNull())
+
+
 def load_keyword_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Well-formed count lines as (class_level, category, level, keyword, n)."""
-    return (
-        parse_count_lines(lines, value)
-        .where("well_formed")
-        .select("class_level", "category", "level", "keyword", "n")
-    )
+    good = _good_lines(lines, value)
+    return good.select(
+        "class_level", parse_key(F.col("class_level")).alias("_k"), "keyword", "n"
+    ).select("class_level", "_k.category", "_k.level", "keyword", "n")
 
 
 def malformed_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
