@@ -9,20 +9,22 @@ The feature vector is 14 wide, in this order:
   standardisation with the sample standard deviation.
 
 Every statistic (indices, means, deviations) is fitted by MLlib estimators
-inside one ``Pipeline``, so cross-validation refits all of them in each fold
-and nothing about the held-out rows leaks into training.
+inside one ``Pipeline``; cross-validation refits them on each fold's training
+part, so nothing about the held-out rows leaks into training.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,38 +89,68 @@ def auc_evaluator() -> BinaryClassificationEvaluator:
     )
 
 
+def _fold_auc(point: tuple[float, float], fit_rows: DataFrame, eval_rows: DataFrame, evaluator) -> float:
+    model = logistic_regression(*point).fit(fit_rows)
+    return float(evaluator.evaluate(model.transform(eval_rows)))
+
+
+@dataclass
+class TuningResult:
+    """Mean fold AUC per grid point, in grid order, and the refitted best pipeline."""
+
+    grid: list[tuple[float, float, float]]
+    best: PipelineModel
+
+    @property
+    def best_params(self) -> tuple[float, float]:
+        best = max(range(len(self.grid)), key=lambda i: (self.grid[i][2], -i))
+        return self.grid[best][0], self.grid[best][1]
+
+
 def cross_validate(
     train_with_folds: DataFrame,
     reg_params: Sequence[float] = REG_PARAMS,
     elastic_net_params: Sequence[float] = ELASTIC_NET_PARAMS,
     fold_col: str = "fold",
-    parallelism: int = 4,
-) -> CrossValidatorModel:
-    """Cross-validate the whole pipeline over the grid on pre-assigned folds.
-
-    ``fold_col`` holds 0..k-1; every stage is refitted on each fold's training
-    part, and the best grid point (the first one on ties) is refitted on all rows.
+    parallelism: int = 6,
+) -> TuningResult:
+    """K-fold cross-validation of the whole pipeline over the grid, on pre-assigned folds.
+
+    For each fold the feature stages are fitted on the other folds only, so
+    their statistics never see the held-out rows; the logistic regressions of
+    all grid points are then fitted on the same transformed rows, concurrently,
+    and scored on the held-out fold by exact ROC AUC.  This fits the feature
+    stages once per fold instead of once per fold and grid point.  The best
+    mean AUC wins, the first grid point on ties, and the whole pipeline is
+    refitted with it on all rows.
     """
-    lr = logistic_regression()
-    pipeline = Pipeline(stages=[*feature_stages(), lr])
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(elastic_net_params)).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=auc_evaluator(),
-        foldCol=fold_col,
-        parallelism=parallelism,
-    )
-    return cv.fit(train_with_folds)
-
-
-def grid_points(cv_model: CrossValidatorModel) -> list[tuple[float, float, float]]:
+    grid = [(float(r), float(e)) for r in reg_params for e in elastic_net_params]
+    folds = sorted(r[0] for r in train_with_folds.select(fold_col).distinct().collect())
+    evaluator = auc_evaluator()
+    sums = [0.0] * len(grid)
+    for k in folds:
+        fit_part = train_with_folds.where(F.col(fold_col) != k)
+        held_out = train_with_folds.where(F.col(fold_col) == k)
+        features = fit_features(fit_part)
+        fit_rows = features.transform(fit_part).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        eval_rows = features.transform(held_out).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                aucs = pool.map(lambda point: _fold_auc(point, fit_rows, eval_rows, evaluator), grid)
+                for i, auc in enumerate(aucs):
+                    sums[i] += auc
+        finally:
+            fit_rows.unpersist()
+            eval_rows.unpersist()
+    means = [(r, e, total / len(folds)) for (r, e), total in zip(grid, sums)]
+    result = TuningResult(grid=means, best=None)
+    result.best = classifier_pipeline(*result.best_params).fit(train_with_folds)
+    return result
+
+
+def grid_points(result: TuningResult) -> list[tuple[float, float, float]]:
     """(reg_param, elastic_net_param, mean_auc) per grid point, in grid order."""
-    out = []
-    for params, metric in zip(cv_model.getEstimatorParamMaps(), cv_model.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        out.append((float(named["regParam"]), float(named["elasticNetParam"]), float(metric)))
-    return out
+    return list(result.grid)
 
 
 def lr_stage(model: PipelineModel) -> LogisticRegressionModel:

@@ -41,8 +41,8 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def train_and_save(train: DataFrame, validation: DataFrame, model_dir: str, roc_dir: str) -> dict:
     """Profile, cross-validate, evaluate and save; returns the summary values.
 
-    The training rows are persisted for the 19 pipeline fits of the grid
-    search and the final refit.
+    The training rows are persisted for the fold fits of the grid search and
+    the final refit.
     """
     train = train.withColumn("fold", splits.fold(F.col(ID))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -51,8 +51,8 @@ def train_and_save(train: DataFrame, validation: DataFrame, model_dir: str, roc_
             F.count("Embarked").alias("embarked"),
             F.count_if(F.col("Fare").isNull()).alias("fare_missing"),
         ).first()
-        cv_model = classifier.cross_validate(train)
-        best: PipelineModel = cv_model.bestModel
+        tuning = classifier.cross_validate(train)
+        best: PipelineModel = tuning.best
         lr = classifier.lr_stage(best)
         train_scores = classifier.scores(best, train)
         train_auc = roc.roc_auc(train_scores, "p1", LABEL).first().auc
@@ -71,7 +71,7 @@ def train_and_save(train: DataFrame, validation: DataFrame, model_dir: str, roc_
         "elastic_net_param": float(lr.getElasticNetParam()),
         "train_auc": float(train_auc),
         "validation_auc": float(validation_auc),
-        "grid": classifier.grid_points(cv_model),
+        "grid": classifier.grid_points(tuning),
     }
 
 
