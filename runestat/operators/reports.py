@@ -173,20 +173,17 @@ def top_keywords_per_category(counts: DataFrame, k: int = 5, total_label: str =
 def keyword_rates(counts: DataFrame, total_label: str = TOTAL) -> DataFrame:
     """(category, level, keyword, n, total_n, rate): occurrences per record for every keyword.
 
-    Group totals come from the same aggregated input, joined on the group key;
-    both sides are hash-partitioned on (category, level), so the join adds no
-    exchange of its own beyond the aggregation's.
+    The counts are aggregated once; each group's total comes from a window over
+    the aggregated rows of its (category, level), so the input is read once.
     """
     sums = counts.groupBy("category", "level", "keyword").agg(F.sum("n").cast("bigint").alias("n"))
-    totals = sums.where(F.col("keyword") == total_label).select(
-        "category", "level", F.col("n").alias("total_n")
-    )
-    real = sums.where((F.col("keyword") != total_label) & (F.col("n") > 0))
-    joined = real.join(totals, ["category", "level"], "left").withColumn(
-        "total_n", F.coalesce(F.col("total_n"), F.lit(0)).cast("bigint")
-    )
-    return joined.select(
-        "category", "level", "keyword", "n", "total_n", F.try_divide(F.col("n").cast("double"), F.col("total_n")).alias("rate")
+    group = Window.partitionBy("category", "level")
+    total = F.coalesce(F.sum(F.when(F.col("keyword") == total_label, F.col("n"))).over(group), F.lit(0))
+    with_total = sums.withColumn("total_n", total.cast("bigint"))
+    real = with_total.where((F.col("keyword") != total_label) & (F.col("n") > 0))
+    return real.select(
+        "category", "level", "keyword", "n", "total_n",
+        F.try_divide(F.col("n").cast("double"), F.col("total_n")).alias("rate"),
     )
 
 

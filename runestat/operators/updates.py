@@ -13,6 +13,7 @@ same state.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,8 @@ def merge_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
     bound they are broadcast, and the large state is read in place without a
     shuffle; otherwise both sides are joined by a shuffle on id.
     """
-    win = winning_updates(updates)
+    # Checkpointed: the join, the new-id search and the size check all read the winners.
+    win = winning_updates(updates).checkpoint(eager=True)
     small = fits_broadcast(win)
     w = F.broadcast(win) if small else win
     u = w.select("id", *[F.col(c).alias(f"_u_{c}") for c in STATE_COLUMNS if c != "id"])
@@ -88,19 +90,42 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def stale_updates(updates: DataFrame) -> DataFrame:
+def stale_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     """Updates that arrived after a newer scrape of the same id had arrived.
 
     ``newer_scraped_at`` is the latest scrape among the updates of that id
-    received strictly earlier.  The window runs per id over the distinct
-    updates ordered by arrival; its frame ends one microsecond before the
-    current row, so updates received at the same instant do not count.
+    received strictly earlier (at least one microsecond before).
+
+    This is a running maximum per id in arrival order.  A window per id would
+    put all updates of an id in one task, so one id with a large share of all
+    updates would stall the job.  Instead the arrival times are cut at global
+    quantiles into ``buckets`` ranges, and the running maximum is taken in two
+    levels: within each (id, range), and across the per-range maxima of the
+    id, which are at most ``buckets`` rows per id.
     """
-    d = distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at"))
-    earlier = Window.partitionBy("id").orderBy("_in").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = d.withColumn("newer_scraped_at", F.max("scraped_at").over(earlier))
-    return flagged.where(F.col("newer_scraped_at") > F.col("scraped_at")).select(
-        "id", "scraped_at", "ingested_at", "newer_scraped_at"
+    d = distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at")).checkpoint(eager=True)
+    n_buckets = buckets or max(1, 4 * int(d.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    cuts = sorted(set(d.approxQuantile("_in", [i / n_buckets for i in range(1, n_buckets)], 0.001))) if n_buckets > 1 else []
+    if cuts:
+        splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+        d = Bucketizer(splits=splits, inputCol="_in_d", outputCol="_bd").transform(
+            d.withColumn("_in_d", F.col("_in").cast("double"))
+        ).withColumn("_b", F.col("_bd").cast("int")).drop("_in_d", "_bd")
+    else:
+        d = d.withColumn("_b", F.lit(0))
+    # Level 1: the latest scrape received in each earlier range of the same id.
+    per_range = d.groupBy("id", "_b").agg(F.max("scraped_at").alias("_range_max"))
+    before_range = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select("id", "_b", F.max("_range_max").over(before_range).alias("_carried"))
+    # Level 2: the latest scrape received earlier within the same range.
+    earlier = Window.partitionBy("id", "_b").orderBy("_in").rangeBetween(Window.unboundedPreceding, -1)
+    within = d.withColumn("_within", F.max("scraped_at").over(earlier))
+    joined = within.join(carried, ["id", "_b"], "left")
+    newer = F.greatest(F.col("_within"), F.col("_carried"))
+    return (
+        joined.withColumn("newer_scraped_at", newer)
+        .where(F.col("newer_scraped_at") > F.col("scraped_at"))
+        .select("id", "scraped_at", "ingested_at", "newer_scraped_at")
     )
 
 

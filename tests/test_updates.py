@@ -150,3 +150,25 @@ def test_record_state_and_activity_streams(spark, odd, tmp_path):
     q.awaitTermination()
     expected = duck(odd).execute(reference_sql.load("daily_scrape_activity")).fetchall()
     assert_same_rows(maintained.scrape_activity(spark, act_root), expected)
+
+
+def test_stale_updates_with_one_hot_id(spark):
+    # Made-up arrivals: one id gets most updates, in shuffled arrival order.
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        rows.append((1, f"s{i}", rng.uniform(0, 500), rng.uniform(0, 500)))
+    for i in range(50):
+        rows.append((2 + i % 5, f"t{i}", rng.uniform(0, 500), rng.uniform(0, 500)))
+    data = [upd(i, name, round(s, 3), round(g, 3)) for i, name, s, g in rows]
+    df = spark.createDataFrame(data, UPDATE_SCHEMA)
+    expected = []
+    for i, _, s, g in rows:
+        earlier = [ts(round(s2, 3)) for j, _, s2, g2 in rows if j == i and ts(round(g2, 3)) < ts(round(g, 3))]
+        newer = max(earlier) if earlier else None
+        if newer is not None and newer > ts(round(s, 3)):
+            expected.append((i, ts(round(s, 3)), ts(round(g, 3)), newer))
+    for b in (1, 3, 16):
+        assert_same_rows(updates.stale_updates(df, buckets=b), expected)
