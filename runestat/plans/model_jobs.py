@@ -21,8 +21,13 @@ ID = classifier.ID
 LABEL = classifier.LABEL
 
 
+# Bumped whenever the pipeline's stages change, so a model saved with another
+# layout is never loaded by the scoring jobs.
+MODEL_LAYOUT = "v2"
+
+
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.stable_dir(spark, "models/classifier", data_dir)
+    return workspace.stable_dir(spark, f"models/classifier-{MODEL_LAYOUT}", data_dir)
 
 
 def roc_path(spark: SparkSession, data_dir: str) -> str:
