@@ -8,7 +8,7 @@ rejects) write under the session's shared work folder, see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runestat import workspace
@@ -210,3 +210,18 @@ def records_to_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame
         (F.lit(1) + F.size(kws) - F.size(F.array_remove(kws, keywords.TOTAL))).cast("bigint").alias("n"),
     )
     return reports.rank_categories(totals, _families(spark, data_dir), RANKED_CATEGORIES, EXCLUDED_LEVELS)
+
+
+def family_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records per power family and level, with each level's share of its family.
+
+    Classes without a family row are counted under a null family.  The share
+    window is partitioned by family and holds one row per level.
+    """
+    acc = keywords.accepted_records(_records(spark, data_dir)).groupBy("category", "level").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    tagged = reports.with_family(acc, _families(spark, data_dir))
+    per_level = tagged.groupBy("family", "level").agg(F.sum("records").cast("bigint").alias("records"))
+    fam = Window.partitionBy("family")
+    return per_level.withColumn("share_pct", F.col("records") * 100.0 / F.sum("records").over(fam))

@@ -182,3 +182,31 @@ def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     model, everyone = _feature_model(spark, data_dir)
     return classifier.feature_arrays(model, everyone)
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed positive rate per decile of P(1) on the validation side.
+
+    Decile edges are approximate quantiles of P(1) (nine numbers reach the
+    driver); rows are then bucketed and aggregated in one pass.
+    """
+    scored = validation_scores(spark, data_dir)
+    return calibration_table(scored, "p1", LABEL, 10)
+
+
+def calibration_table(scored: DataFrame, score: str, label: str, bins: int) -> DataFrame:
+    """(bin, rows, mean_score, observed_rate, min_score, max_score) for ``bins`` quantile bins."""
+    from pyspark.ml.feature import Bucketizer
+
+    cuts = sorted(set(scored.approxQuantile(score, [i / bins for i in range(1, bins)], 0.001)))
+    if cuts:
+        binned = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=score, outputCol="_bin").transform(scored)
+    else:
+        binned = scored.withColumn("_bin", F.lit(0.0))
+    return binned.groupBy(F.col("_bin").cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+    )

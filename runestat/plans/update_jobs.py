@@ -100,3 +100,23 @@ def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFram
 
 def stale_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.stale_updates(files.read_table(spark, data_dir, "record_updates"))
+
+
+def update_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC scrape day: distinct updates and approximate percentiles of the ingestion lag in hours.
+
+    Copies of an update count once, at their earliest arrival.  The
+    percentiles come from mergeable sketches, one per day and task.
+    """
+    d = updates.distinct_updates(files.read_table(spark, data_dir, "record_updates"))
+    lag_hours = (F.unix_micros("ingested_at") - F.unix_micros("scraped_at")) / F.lit(3_600_000_000.0)
+    rows = d.select(updates.utc_day(F.col("scraped_at")).alias("day"), lag_hours.alias("lag_hours"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.percentile_approx("lag_hours", [0.5, 0.9, 0.99], 10000).alias("_q"),
+        F.max("lag_hours").alias("max_hours"),
+    ).select(
+        "day", "updates",
+        F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"),
+        "max_hours",
+    )
