@@ -62,3 +62,12 @@ def approx_quantiles(
     kept = df.where(v.isNotNull() & ~F.isnan(v))
     agg = kept.groupBy(group).agg(F.percentile_approx(value, list(probs), accuracy).alias("_q"))
     return agg.select(group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in a stated order; planned as a top-k, not a full sort.
+
+    The order must end in a unique key so the rows shown do not depend on
+    partitioning.
+    """
+    return df.orderBy(*order_by).limit(n)

@@ -123,3 +123,12 @@ def test_fitted_statistics_come_from_training_rows_only(spark, sf001):
     everyone = files.read_table(spark, sf001, "passengers")
     all_mean = everyone.where(F.col("Age").isNotNull()).agg(F.avg("Age")).first()[0]
     assert stats["Age"].impute_mean != pytest.approx(all_mean, rel=1e-9)
+
+
+def test_preview_is_a_top_k_in_a_stated_order(spark, sf001):
+    rows = passenger_jobs.passengers(spark, sf001)
+    top = profiling.preview(rows, 5, ["PassengerId"])
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    ids = [r.PassengerId for r in top.collect()]
+    assert ids == sorted(r.PassengerId for r in rows.select("PassengerId").collect())[:5]
