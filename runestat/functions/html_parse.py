@@ -1,0 +1,93 @@
+"""A second way to find an element's text: Python's standard ``html.parser``.
+
+The regular-expression path in :mod:`runestat.functions.text` is the default;
+it runs in the JVM and reads an element up to the next closing tag of its
+name.  Scraped pages are sometimes malformed: unclosed tags, or a closing tag
+inside a script.  For such input this path tokenises the page with a real
+HTML tokenizer, so script and style text and comments never end an element,
+and nested elements of the same name are matched properly.  It runs as an
+Arrow-batched Pandas UDF, one small parser object per row.
+"""
+
+from __future__ import annotations
+
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from runestat.functions.text import normalize_keywords
+
+_BREAK_TAGS = {"br"}
+
+
+class _FirstElementText(HTMLParser):
+    """Collects the text of the first ``tag`` element whose class list holds ``css_class``."""
+
+    def __init__(self, tag: str, css_class: str):
+        super().__init__(convert_charrefs=True)
+        self.tag, self.css_class = tag, css_class
+        self.depth = 0
+        self.found = False
+        self.done = False
+        self.parts: list[str] = []
+
+    def handle_starttag(self, tag, attrs):
+        if self.done:
+            return
+        if self.depth:
+            if tag in _BREAK_TAGS:
+                self.parts.append(" ")
+            elif tag == self.tag:
+                self.depth += 1
+            return
+        if tag == self.tag and not self.found:
+            classes = next((v for k, v in attrs if k == "class" and v is not None), None)
+            if classes is not None and self.css_class in classes.split():
+                self.found = True
+                self.depth = 1
+
+    def handle_startendtag(self, tag, attrs):
+        if self.depth and tag in _BREAK_TAGS:
+            self.parts.append(" ")
+        elif not self.depth:
+            self.handle_starttag(tag, attrs)
+            if self.depth:
+                self.depth = 0
+                self.done = True
+
+    def handle_endtag(self, tag):
+        if self.depth and tag == self.tag:
+            self.depth -= 1
+            if not self.depth:
+                self.done = True
+
+    def handle_data(self, data):
+        if self.depth and not self.done:
+            self.parts.append(data)
+
+
+def first_element_text(page: str | None, tag: str, css_class: str) -> str | None:
+    """Text of the first matching element, entities decoded; None when there is none."""
+    if page is None:
+        return None
+    parser = _FirstElementText(tag, css_class)
+    parser.feed(page)
+    parser.close()
+    return "".join(parser.parts) if parser.found else None
+
+
+def parsed_element_text(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:
+    """Column of :func:`first_element_text`, computed in Arrow batches."""
+
+    def batch(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: first_element_text(page, tag, css_class))
+
+    return F.pandas_udf(batch, StringType())(html_col)
+
+
+def parsed_keyword_text(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:
+    """Normalised keyword string of the element found by the HTML tokenizer."""
+    return normalize_keywords(parsed_element_text(html_col, tag, css_class))

@@ -1,0 +1,47 @@
+"""The tokenizer path agrees with the regex path on well-formed pages."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from runestat.functions.html_parse import first_element_text, parsed_keyword_text
+from runestat.functions.text import decode_entities, keyword_block, with_keyword_text
+from runestat.operators import keywords
+from runestat.sources import files
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_paths_agree_on_records(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rec = files.read_table(spark, data_dir, "records")
+    regex = keywords.record_keyword_text(rec).withColumnRenamed("keyword_text", "a")
+    parsed = rec.select("id", parsed_keyword_text(F.col("descriptionRaw")).alias("b"))
+    differ = regex.join(parsed, "id").where(~F.col("a").eqNullSafe(F.col("b")))
+    assert differ.count() == 0
+
+
+def test_paths_agree_on_ad_blocks_of_messy_pages(spark, sf001):
+    pages = files.read_table(spark, sf001, "pages").select("page_id", "html")
+    regex = pages.select(
+        "page_id", decode_entities(keyword_block(F.col("html"), "div", "ad")).alias("a")
+    )
+    rows = regex.collect()
+    html_by_id = {r.page_id: r.html for r in pages.collect()}
+    assert rows and all(r.a is not None for r in rows)
+    for r in rows:
+        assert r.a == first_element_text(html_by_id[r.page_id], "div", "ad")
+
+
+def test_tokenizer_handles_what_a_regex_cannot():
+    page = '<p class="powerstat">a<script>if (x) { s = "</p>"; }</script> b<!-- </p> --> c</p>'
+    assert first_element_text(page, "p", "powerstat") == 'aif (x) { s = "</p>"; } b c'
+    nested = '<div class="ad">x<div>y</div>z</div>'
+    assert first_element_text(nested, "div", "ad") == "xyz"
+    assert first_element_text("<p>no</p>", "p", "powerstat") is None
+    assert first_element_text('<p class="powerstat"/>', "p", "powerstat") == ""
+
+
+def test_with_keyword_text_on_any_column(spark):
+    df = spark.createDataFrame([('<p class="k">A,&nbsp;B</p>',)], "h string")
+    assert with_keyword_text(df, "h", "t", "p", "k").first().t == "a b"
