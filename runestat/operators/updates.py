@@ -51,15 +51,29 @@ def _newer(update_ts: Column, state_ts: Column) -> Column:
     return update_ts.isNotNull() & (state_ts.isNull() | (update_ts > state_ts))
 
 
+def latest_states(rows: DataFrame) -> DataFrame:
+    """Per id, the state row with the latest ``last_scraped_at`` among rows in state layout."""
+    payload = F.struct(*[F.col(c) for c in FIELDS], F.col("deleted"))
+    best = rows.groupBy("id").agg(
+        F.max_by(payload, F.col("last_scraped_at")).alias("u"), F.max("last_scraped_at").alias("last_scraped_at")
+    )
+    return best.select("id", *[F.col(f"u.{c}").alias(c) for c in FIELDS], "last_scraped_at", F.col("u.deleted").alias("deleted"))
+
+
 def merge_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """New state after applying ``updates`` (raw update rows) to ``state``.
+    """New state after applying ``updates`` (raw update rows) to ``state``."""
+    return merge_winners(state, winning_updates(updates))
+
+
+def merge_winners(state: DataFrame, winners: DataFrame) -> DataFrame:
+    """New state after applying winning update rows (state layout, one per id).
 
-    Only the winning update per id travels: when the winners fit the broadcast
-    bound they are broadcast, and the large state is read in place without a
-    shuffle; otherwise both sides are joined by a shuffle on id.
+    Only the winners travel: when they fit the broadcast bound they are
+    broadcast, and the large state is read in place without a shuffle;
+    otherwise both sides are joined by a shuffle on id.
     """
     # Checkpointed: the join, the new-id search and the size check all read the winners.
-    win = winning_updates(updates).checkpoint(eager=True)
+    win = winners.select(*STATE_COLUMNS).checkpoint(eager=True)
     small = fits_broadcast(win)
     w = F.broadcast(win) if small else win
     u = w.select("id", *[F.col(c).alias(f"_u_{c}") for c in STATE_COLUMNS if c != "id"])

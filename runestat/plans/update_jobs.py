@@ -1,8 +1,9 @@
 """Jobs that keep a stored records table and its keyword counts in step with re-scrapes.
 
-The stored tables are versioned folders (see :mod:`runestat.sources.versioned`):
-the records state and the counts share version numbers, so version ``k`` of the
-counts always describes version ``k`` of the records.
+The records state is a base plus per-batch deltas (see
+:mod:`runestat.sources.state_table`); the counts are versioned folders (see
+:mod:`runestat.sources.versioned`) numbered by batch, so counts version ``k``
+always describes the records after batch ``k``.
 """
 
 from __future__ import annotations
@@ -13,51 +14,24 @@ from pyspark.sql import functions as F
 from runestat import workspace
 from runestat.operators import keywords, updates
 from runestat.operators.joins import fits_broadcast
-from runestat.sources import files, versioned
+from runestat.sources import files, state_table, versioned
 
 
-def init_records_table(spark: SparkSession, records: DataFrame, state_root: str) -> int:
-    """Store ``records`` as version 0 of the state table unless it is already there."""
-    if not versioned.is_committed(spark, state_root, 0):
-        versioned.write_version(updates.initial_state(records), state_root, 0)
-    return 0
+def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, batch_id: int, batch: DataFrame) -> None:
+    """Bring the stored counts from the state before ``batch_id`` to the state after it.
 
-
-def apply_updates(spark: SparkSession, state_root: str, batch: DataFrame, version: int | None = None) -> int:
-    """Merge ``batch`` into the stored state; returns the version written.
-
-    Reads the newest committed version before ``version`` (default: the newest
-    of all) and writes ``version`` (default: one past it).  Re-running with the
-    same ``version`` after a stop rewrites the same rows.
-    """
-    if version is None:
-        base = versioned.latest_version(spark, state_root)
-        version = base + 1
-    else:
-        base = versioned.latest_at_most(spark, state_root, version - 1)
-    state = versioned.read_version(spark, state_root, base)
-    versioned.write_version(updates.merge_updates(state, batch), state_root, version)
-    return version
-
-
-def _counts_of(state: DataFrame) -> DataFrame:
-    return keywords.count_record_keywords(updates.current_records(state))
-
-
-def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, version: int, batch: DataFrame) -> None:
-    """Bring the stored counts to ``version`` of the state by applying only the changed ids.
-
-    The counts of the affected ids are taken out as they were before the batch
+    The counts of the batch's ids are taken out as they were before the batch
     and added back as they are after it; groups whose count reaches 0 vanish.
-    Only the batch's ids are parsed again, never the whole table.
+    Only the batch's ids are parsed again, never the whole table.  Counts
+    version ``b`` always describes the state after batch ``b``.
     """
-    before_v = versioned.latest_at_most(spark, state_root, version - 1)
-    before = versioned.read_version(spark, state_root, before_v)
-    after = versioned.read_version(spark, state_root, version)
+    before = state_table.read_state(spark, state_root, through=batch_id - 1)
+    after = state_table.read_state(spark, state_root, through=batch_id)
     ids = batch.select("id").distinct()
-    old = _counts_of(before.join(F.broadcast(ids) if _small(ids) else ids, "id", "left_semi"))
-    new = _counts_of(after.join(F.broadcast(ids) if _small(ids) else ids, "id", "left_semi"))
-    stored = versioned.read_version(spark, counts_root, versioned.latest_at_most(spark, counts_root, before_v))
+    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+    old = _counts_of(before.join(ids, "id", "left_semi"))
+    new = _counts_of(after.join(ids, "id", "left_semi"))
+    stored = versioned.read_version(spark, counts_root, versioned.latest_at_most(spark, counts_root, batch_id - 1))
     delta = new.unionByName(old.withColumn("n", -F.col("n")))
     merged = (
         stored.unionByName(delta)
@@ -65,11 +39,11 @@ def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, versi
         .agg(F.sum("n").cast("bigint").alias("n"))
         .where(F.col("n") != 0)
     )
-    versioned.write_version(merged, counts_root, version)
+    versioned.write_version(merged, counts_root, batch_id)
 
 
-def _small(df: DataFrame) -> bool:
-    return fits_broadcast(df)
+def _counts_of(state: DataFrame) -> DataFrame:
+    return keywords.count_record_keywords(updates.current_records(state))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -77,25 +51,25 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def apply_record_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records, merge the updates into them and return the visible table."""
+    """Store the records, apply the updates as batch 1 and return the visible table."""
     records, batch = _tables(spark, data_dir)
     root = workspace.fresh_dir(spark, "tables/records_state")
-    init_records_table(spark, records, root)
-    apply_updates(spark, root, batch, version=1)
-    return updates.current_records(versioned.read_latest(spark, root))
+    state_table.init(spark, root, updates.initial_state(records))
+    state_table.write_batch(spark, root, 1, batch)
+    return updates.current_records(state_table.read_state(spark, root))
 
 
 def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store records and their counts, merge the updates, refresh the counts incrementally."""
+    """Store records and their counts, apply the updates, refresh the counts incrementally."""
     records, batch = _tables(spark, data_dir)
     root = workspace.fresh_dir(spark, "tables/records_state")
     counts_root = workspace.fresh_dir(spark, "tables/record_counts")
-    init_records_table(spark, records, root)
+    state_table.init(spark, root, updates.initial_state(records))
     if not versioned.is_committed(spark, counts_root, 0):
-        versioned.write_version(_counts_of(versioned.read_version(spark, root, 0)), counts_root, 0)
-    version = apply_updates(spark, root, batch, version=1)
-    refresh_counts(spark, root, counts_root, version, batch)
-    return versioned.read_version(spark, counts_root, version)
+        versioned.write_version(_counts_of(state_table.read_state(spark, root, through=0)), counts_root, 0)
+    state_table.write_batch(spark, root, 1, batch)
+    refresh_counts(spark, root, counts_root, 1, batch)
+    return versioned.read_version(spark, counts_root, 1)
 
 
 def stale_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ stream's checkpoint records which files each batch took; when a job stops and
 restarts, an unfinished batch is replayed with the same files and the same id,
 so it rewrites the same version and nothing is lost or counted twice.
 
-At-scale note: each batch rewrites its stored table whole.  Counts tables are
-bounded by the vocabulary; record state grows with the ids, which suits
-moderate state sizes and batches that are large compared with it.
+Counts tables are bounded by the vocabulary and are rewritten per batch.
+Record state grows with the ids, so each batch only appends its own rows as a
+delta and the deltas are folded into the base every few batches.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from runestat.operators import keywords, updates
-from runestat.sources import versioned
+from runestat.sources import state_table, versioned
 
 COUNT_SCHEMA = "category string, level int, keyword string, n bigint"
 
@@ -94,11 +94,24 @@ def record_state_stream(
     schema: StructType | str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Keep ``table_root`` as the latest state of every id in the update stream (tombstones kept)."""
-    stream = file_stream(spark, source_dir, schema, "parquet", files_per_batch)
+    """Keep ``table_root`` (a base plus per-batch deltas) as the latest state of every id.
+
+    Each batch writes only its own winning rows; every ``compact_every``
+    batches the deltas are folded into a new base.  Tombstones are kept.
+    """
     empty = updates.initial_state(spark.createDataFrame([], schema).select("id", *updates.FIELDS))
-    return _run(stream, _versioned_sink(spark, table_root, empty, updates.merge_updates), checkpoint, available_now)
+    state_table.init(spark, table_root, empty)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch_id + 1
+        state_table.write_batch(spark, table_root, b, batch)
+        if b % compact_every == 0:
+            state_table.compact(spark, table_root, b)
+
+    stream = file_stream(spark, source_dir, schema, "parquet", files_per_batch)
+    return _run(stream, handle, checkpoint, available_now)
 
 
 def latest_record_state(state: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runestat.operators import keywords, updates
 from runestat.plans import reference_sql, update_jobs
-from runestat.sources import files, versioned
+from runestat.sources import files, state_table, versioned
 from runestat.streaming import maintained
 
 UPDATE_SCHEMA = (
@@ -92,13 +92,29 @@ def test_rerun_leaves_the_same_table(spark, odd, tmp_path):
     records = files.read_table(spark, odd, "records")
     ups = files.read_table(spark, odd, "record_updates")
     root = str(tmp_path / "state")
-    update_jobs.init_records_table(spark, records, root)
-    update_jobs.apply_updates(spark, root, ups, version=1)
-    first = updates.current_records(versioned.read_version(spark, root, 1)).collect()
-    update_jobs.apply_updates(spark, root, ups, version=1)
-    update_jobs.apply_updates(spark, root, ups)
-    assert versioned.committed_versions(spark, root) == [0, 1, 2]
-    assert_same_rows(updates.current_records(versioned.read_latest(spark, root)), first)
+    state_table.init(spark, root, updates.initial_state(records))
+    state_table.write_batch(spark, root, 1, ups)
+    first = updates.current_records(state_table.read_state(spark, root)).collect()
+    state_table.init(spark, root, updates.initial_state(records.limit(3)))
+    state_table.write_batch(spark, root, 1, ups)
+    state_table.write_batch(spark, root, 2, ups)
+    assert_same_rows(updates.current_records(state_table.read_state(spark, root)), first)
+    state_table.compact(spark, root, 2)
+    assert versioned.committed_versions(spark, f"{root}/base") == [0, 2]
+    assert_same_rows(updates.current_records(state_table.read_state(spark, root)), first)
+
+
+def test_batches_through_the_state_table_match_one_merge(spark, odd, tmp_path):
+    records = files.read_table(spark, odd, "records")
+    ups = files.read_table(spark, odd, "record_updates").withColumn("_k", F.col("id") % 3)
+    root = str(tmp_path / "state")
+    state_table.init(spark, root, updates.initial_state(records))
+    for b, k in enumerate([2, 0, 1], start=1):
+        state_table.write_batch(spark, root, b, ups.where(F.col("_k") == k).drop("_k"))
+        if b == 2:
+            state_table.compact(spark, root, 2)
+    expected = duck(odd).execute(reference_sql.load("updated_records")).fetchall()
+    assert_same_rows(updates.current_records(state_table.read_state(spark, root)), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -142,10 +158,12 @@ def test_record_state_and_activity_streams(spark, odd, tmp_path):
     src = str(tmp_path / "updates")
     _write_chunks(ups, src, 3)
     state_root, act_root = str(tmp_path / "state"), str(tmp_path / "activity")
-    q = maintained.record_state_stream(spark, f"{src}/*", state_root, str(tmp_path / "c1"), ups.schema, files_per_batch=1)
+    q = maintained.record_state_stream(
+        spark, f"{src}/*", state_root, str(tmp_path / "c1"), ups.schema, files_per_batch=1, compact_every=2
+    )
     q.awaitTermination()
     expected = duck(odd).execute(reference_sql.load("latest_record_state")).fetchall()
-    assert_same_rows(maintained.latest_record_state(versioned.read_latest(spark, state_root)), expected)
+    assert_same_rows(maintained.latest_record_state(state_table.read_state(spark, state_root)), expected)
     q = maintained.scrape_activity_stream(spark, f"{src}/*", act_root, str(tmp_path / "c2"), ups.schema, files_per_batch=1)
     q.awaitTermination()
     expected = duck(odd).execute(reference_sql.load("daily_scrape_activity")).fetchall()
