@@ -11,79 +11,87 @@ Arrow-batched Pandas UDF, one small parser object per row.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from runestat.functions.text import normalize_keywords
 
-_BREAK_TAGS = {"br"}
 
+def element_text_function(tag: str, css_class: str) -> Callable[[str | None], str | None]:
+    """A function page -> text of its first ``tag`` element whose class list holds ``css_class``.
 
-class _FirstElementText(HTMLParser):
-    """Collects the text of the first ``tag`` element whose class list holds ``css_class``."""
+    Everything it uses is defined inside it, so Spark ships it to executors
+    by value; only the standard library is needed there.
+    """
+    from html.parser import HTMLParser
 
-    def __init__(self, tag: str, css_class: str):
-        super().__init__(convert_charrefs=True)
-        self.tag, self.css_class = tag, css_class
-        self.depth = 0
-        self.found = False
-        self.done = False
-        self.parts: list[str] = []
+    class FirstElementText(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.depth = 0
+            self.found = False
+            self.done = False
+            self.parts: list[str] = []
 
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if self.depth:
-            if tag in _BREAK_TAGS:
-                self.parts.append(" ")
-            elif tag == self.tag:
-                self.depth += 1
-            return
-        if tag == self.tag and not self.found:
-            classes = next((v for k, v in attrs if k == "class" and v is not None), None)
-            if classes is not None and self.css_class in classes.split():
-                self.found = True
-                self.depth = 1
-
-    def handle_startendtag(self, tag, attrs):
-        if self.depth and tag in _BREAK_TAGS:
-            self.parts.append(" ")
-        elif not self.depth:
-            self.handle_starttag(tag, attrs)
+        def handle_starttag(self, name, attrs):
+            if self.done:
+                return
             if self.depth:
-                self.depth = 0
-                self.done = True
+                if name == "br":
+                    self.parts.append(" ")
+                elif name == tag:
+                    self.depth += 1
+                return
+            if name == tag and not self.found:
+                classes = next((v for k, v in attrs if k == "class" and v is not None), None)
+                if classes is not None and css_class in classes.split():
+                    self.found = True
+                    self.depth = 1
+
+        def handle_startendtag(self, name, attrs):
+            if self.depth and name == "br":
+                self.parts.append(" ")
+            elif not self.depth:
+                self.handle_starttag(name, attrs)
+                if self.depth:
+                    self.depth = 0
+                    self.done = True
+
+        def handle_endtag(self, name):
+            if self.depth and name == tag:
+                self.depth -= 1
+                if not self.depth:
+                    self.done = True
+
+        def handle_data(self, data):
+            if self.depth and not self.done:
+                self.parts.append(data)
 
-    def handle_endtag(self, tag):
-        if self.depth and tag == self.tag:
-            self.depth -= 1
-            if not self.depth:
-                self.done = True
+    def element_text(page: str | None) -> str | None:
+        if page is None:
+            return None
+        parser = FirstElementText()
+        parser.feed(page)
+        parser.close()
+        return "".join(parser.parts) if parser.found else None
 
-    def handle_data(self, data):
-        if self.depth and not self.done:
-            self.parts.append(data)
+    return element_text
 
 
 def first_element_text(page: str | None, tag: str, css_class: str) -> str | None:
     """Text of the first matching element, entities decoded; None when there is none."""
-    if page is None:
-        return None
-    parser = _FirstElementText(tag, css_class)
-    parser.feed(page)
-    parser.close()
-    return "".join(parser.parts) if parser.found else None
+    return element_text_function(tag, css_class)(page)
 
 
 def parsed_element_text(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:
     """Column of :func:`first_element_text`, computed in Arrow batches."""
+    extract = element_text_function(tag, css_class)
 
-    def batch(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda page: first_element_text(page, tag, css_class))
+    def batch(pages):
+        return pages.map(extract)
 
     return F.pandas_udf(batch, StringType())(html_col)
 

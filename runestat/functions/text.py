@@ -72,11 +72,16 @@ def strip_tags(fragment: Column) -> Column:
     return F.regexp_replace(no_comments, "</?[A-Za-z][^>]*>", "")
 
 
-def _unescape_series(values: pd.Series) -> pd.Series:
-    return values.map(html.unescape, na_action="ignore")
+def _make_unescape_udf():
+    # Built inside a function so the UDF is shipped to executors by value: it
+    # needs only the standard library and pandas there, not this package.
+    def unescape(values: pd.Series) -> pd.Series:
+        return values.map(html.unescape, na_action="ignore")
 
+    return F.pandas_udf(unescape, StringType())
 
-unescape_html = F.pandas_udf(_unescape_series, StringType())
+
+unescape_html = _make_unescape_udf()
 unescape_html.__doc__ = "Arrow-batched ``html.unescape`` for text with uncommon entities."
 
 

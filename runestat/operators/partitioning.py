@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy per-row work over the cluster when a source arrives in few splits.
+
+Spark cannot split a Parquet row group, so a small table stored as one row
+group is scanned by one task however many cores are free.  Before expensive
+per-row work (HTML parsing), such input is redistributed round-robin.  Large
+inputs already arrive in at least one split per core and are left alone, so
+this never adds a shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def fan_out(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
