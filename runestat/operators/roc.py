@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runestat.workspace import checkpointed
+
 
 def score_counts(df: DataFrame, score: str, label: str, positive: int = 1) -> DataFrame:
     """(score, pos, neg) per distinct score; rows with a null or NaN score are left out."""
@@ -48,7 +50,7 @@ def cumulative_counts(
     running sums all read them.
     """
     spark = df.sparkSession
-    counts = score_counts(df, score, label, positive).checkpoint(eager=True)
+    counts = checkpointed(score_counts(df, score, label, positive))
     n_buckets = buckets or _bucket_count(spark)
     cuts = []
     if n_buckets > 1:

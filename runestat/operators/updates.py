@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runestat.operators.joins import fits_broadcast
+from runestat.workspace import checkpointed
 
 FIELDS = ["name", "classname", "level", "descriptionRaw"]
 STATE_COLUMNS = ["id", *FIELDS, "last_scraped_at", "deleted"]
@@ -73,7 +74,7 @@ def merge_winners(state: DataFrame, winners: DataFrame) -> DataFrame:
     otherwise both sides are joined by a shuffle on id.
     """
     # Checkpointed: the join, the new-id search and the size check all read the winners.
-    win = winners.select(*STATE_COLUMNS).checkpoint(eager=True)
+    win = checkpointed(winners.select(*STATE_COLUMNS))
     small = fits_broadcast(win)
     w = F.broadcast(win) if small else win
     u = w.select("id", *[F.col(c).alias(f"_u_{c}") for c in STATE_COLUMNS if c != "id"])
@@ -117,7 +118,7 @@ def stale_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     levels: within each (id, range), and across the per-range maxima of the
     id, which are at most ``buckets`` rows per id.
     """
-    d = distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at")).checkpoint(eager=True)
+    d = checkpointed(distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at")))
     n_buckets = buckets or max(1, 4 * int(d.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     cuts = sorted(set(d.approxQuantile("_in", [i / n_buckets for i in range(1, n_buckets)], 0.001))) if n_buckets > 1 else []
     if cuts:

@@ -28,6 +28,22 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/runestat"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at ``spark.checkpoint.dir`` when the context has no folder yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        if not root:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(root)
+
+
+def checkpointed(df):
+    """``df`` written to the checkpoint folder and read back, its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def dataset_key(data_dir: str) -> str:
     """Short stable name for an input folder, to keep outputs of datasets apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
