@@ -138,3 +138,24 @@ def test_ranking_from_records_uses_record_totals(spark, odd):
         .collect()
     )
     assert via_records == {r.category: r.n for r in expected}
+
+
+def test_record_counts_match_a_plain_python_count(spark, odd):
+    from collections import Counter
+
+    rec = files.read_table(spark, odd, "records")
+    expected: Counter = Counter()
+    for r in rec.select("classname", "level", "descriptionRaw").collect():
+        lvl = r.level.strip(" ") if r.level is not None else None
+        body = lvl[1:] if lvl and lvl[0] in "+-" else lvl
+        if r.classname is None or not body or not body.isascii() or not body.isdigit() or " " in lvl:
+            continue
+        level = int(lvl)
+        if not -(2**31) <= level < 2**31:
+            continue
+        text = brute_force_keyword_text(r.descriptionRaw)
+        expected[(r.classname, level, "total")] += 1
+        for k in (text.split(" ") if text else []):
+            expected[(r.classname, level, k)] += 1
+    got = keywords.count_record_keywords(rec)
+    assert_same_rows(got, [(*k, n) for k, n in expected.items()])
