@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runestat.functions.keys import make_key, parse_key, parse_level
-from runestat.operators.partitioning import fan_out
 from runestat.functions.text import element_inner_html, split_keywords, split_on_spaces, with_keyword_text
+from runestat.operators.joins import join_small
+from runestat.operators.partitioning import fan_out
 
 TOTAL = "total"
 
@@ -120,7 +121,7 @@ def classes_without_family(records: DataFrame, families: DataFrame) -> DataFrame
     """Categories of accepted records that have no row in the family lookup."""
     acc = accepted_records(records).groupBy("category").agg(F.count(F.lit(1)).alias("records"))
     fam = families.select(F.col("classname").alias("category")).distinct()
-    return acc.join(fam, "category", "left_anti").select(F.col("category").alias("classname"), "records")
+    return join_small(acc, fam, "category", "left_anti").select(F.col("category").alias("classname"), "records")
 
 
 # ---------------------------------------------------------------- keyed lines
