@@ -205,13 +205,14 @@ def approx_top_keywords(lines: DataFrame, min_share: float = 0.01, max_tracked:
     ``min_share - 0.05 * min_share`` returns every keyword at or above
     ``min_share`` and none far below it.
     """
-    k = int(1.0 / min_share) + 1
+    cut = min_share * 0.95
+    # No more than 1 / cut keywords can reach the lowered cut, so all of them fit in k.
+    k = int(1.0 / cut) + 2
     occ = keyword_occurrences(lines)
     summary = occ.agg(
         F.expr(f"approx_top_k(keyword, {k}, {max_tracked})").alias("top"),
         F.count(F.lit(1)).alias("occurrences"),
     )
-    cut = min_share * 0.95
     items = summary.select(F.explode("top").alias("t"), "occurrences")
     return items.where(F.col("t.count") >= F.col("occurrences") * cut).select(
         F.col("t.item").alias("keyword"),
