@@ -109,38 +109,47 @@ def load_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen categories ranked by record totals over kept levels, with their family."""
     return reports.rank_categories(_counts(spark, data_dir), _families(spark, data_dir), RANKED_CATEGORIES, EXCLUDED_LEVELS)
 
 
 def keyword_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each area keyword (melee, ranged, burst, blast, personal) within chosen categories."""
     return reports.keyword_mix(_counts(spark, data_dir), MIX_CATEGORIES, AREA_KEYWORDS, EXCLUDED_LEVELS)
 
 
 def keyword_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of records carrying "implement" per level of chosen categories."""
     return reports.keyword_rate_by_level(_counts(spark, data_dir), RATE_KEYWORD, RATE_CATEGORIES, EXCLUDED_LEVELS)
 
 
 def keyword_totals_over_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts summed over every kept level, per category."""
     return reports.keyword_totals(_counts(spark, data_dir), EXCLUDED_LEVELS)
 
 
 def keyword_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area keyword and record counts as columns, one row per (category, level)."""
     return reports.keyword_pivot(_counts(spark, data_dir), PIVOT_KEYWORDS)
 
 
 def family_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts per power family, unmatched categories under a null family."""
     return reports.family_keyword_totals(_counts(spark, data_dir), _families(spark, data_dir))
 
 
 def top_keywords_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent real keywords of each category."""
     return reports.top_keywords_per_category(_counts(spark, data_dir), 5)
 
 
 def keyword_rates_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences per record for every (category, level, keyword)."""
     return reports.keyword_rates(_counts(spark, data_dir))
 
 
 def keywords_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average number of real keywords per record, per category."""
     return reports.keywords_per_record(_counts(spark, data_dir))
 
 
@@ -148,6 +157,7 @@ def keywords_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_keyword_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised keyword text of every record, null when it has no keyword block."""
     return keywords.record_keyword_text(_records(spark, data_dir))
 
 
@@ -176,6 +186,7 @@ def level_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: records, bad levels, records without a keyword block, bad-level percentage."""
     return keywords.reject_rate_by_class(_records(spark, data_dir))
 
 
@@ -187,10 +198,12 @@ def count_record_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classes_without_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of accepted records that the family lookup does not know, with record counts."""
     return keywords.classes_without_family(_records(spark, data_dir), _families(spark, data_dir))
 
 
 def build_class_level_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite keys of accepted (category, level) pairs and whether each parses back."""
     return keywords.build_class_level_keys(_records(spark, data_dir))
 
 

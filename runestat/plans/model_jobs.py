@@ -27,14 +27,17 @@ MODEL_LAYOUT = "v2"
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder of the saved classifier for ``data_dir``."""
     return workspace.stable_dir(spark, f"models/classifier-{MODEL_LAYOUT}", data_dir)
 
 
 def roc_path(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder of the validation ROC curve written by training."""
     return workspace.stable_dir(spark, "roc/validation", data_dir)
 
 
 def predictions_path(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder of the predictions written for the unlabeled rows."""
     return workspace.stable_dir(spark, "predictions/unlabeled", data_dir)
 
 
@@ -112,6 +115,7 @@ def score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, P(1) and predicted class of every validation row under the tuned model."""
     model = saved_model(spark, data_dir)
     _, validation = _sides(spark, data_dir)
     return classifier.scores(model, validation).withColumn(LABEL, F.col(LABEL).cast("int")).select(
@@ -130,6 +134,7 @@ def confusion_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def validation_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC curve of the tuned model's P(1) on the validation side."""
     return roc.roc_curve(validation_scores(spark, data_dir), "p1", LABEL)
 
 
@@ -168,6 +173,7 @@ def _feature_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, D
 
 
 def fitted_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputation means and scaling statistics fitted on the training side."""
     model, _ = _feature_model(spark, data_dir)
     return spark.createDataFrame(
         classifier.numeric_stats(model), "column string, impute_mean double, scale_mean double, scale_std double"
@@ -175,11 +181,13 @@ def fitted_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed and standardised numeric features of every passenger."""
     model, everyone = _feature_model(spark, data_dir)
     return classifier.scaled_numeric(model, everyone)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-wide feature vector of every passenger, as the classifier consumes it."""
     model, everyone = _feature_model(spark, data_dir)
     return classifier.feature_arrays(model, everyone)
 

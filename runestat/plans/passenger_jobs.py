@@ -13,6 +13,7 @@ LABEL = classifier.LABEL
 
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled passenger rows."""
     return files.read_table(spark, data_dir, "passengers")
 
 
@@ -22,33 +23,40 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, non-null values and nulls of every passenger column."""
     return profiling.null_counts(passengers(spark, data_dir))
 
 
 def categorical_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value frequencies of Sex, Embarked and Pclass, null as its own value."""
     return profiling.value_counts(passengers(spark, data_dir), ["Sex", "Embarked", "Pclass"])
 
 
 def rows_missing_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger rows without a port of embarkation, for inspection."""
     return profiling.null_rows(passengers(spark, data_dir), "Embarked", [ID, "Name", "Embarked"])
 
 
 def label_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positive labels per (Sex, Pclass)."""
     return profiling.label_rate(passengers(spark, data_dir), ["Sex", "Pclass"], LABEL)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles per ticket class."""
     return profiling.approx_quantiles(
         passengers(spark, data_dir), "Pclass", "Fare", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
     )
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training or validation side of every passenger id, from an MD5 hash of the id."""
     ids = passengers(spark, data_dir).select(ID).distinct()
     return ids.select(ID, splits.side(F.col(ID)).alias("side"))
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validation fold of every training-side id, from a second MD5 hash."""
     ids = training_rows(spark, data_dir).select(ID).distinct()
     return ids.select(ID, splits.fold(F.col(ID)).alias("fold"))
 
@@ -79,13 +87,16 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve_of_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC curve of Fare as a score for the label."""
     return roc.roc_curve(passengers(spark, data_dir), "Fare", LABEL)
 
 
 def roc_auc_of_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of Fare as a score for the label."""
     return roc.roc_auc(passengers(spark, data_dir), "Fare", LABEL)
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of Fare from a curve over at most 1,000 thresholds."""
     auc = roc.binned_auc(passengers(spark, data_dir), "Fare", LABEL, bins=1000)
     return spark.createDataFrame([(auc,)], "auc double")

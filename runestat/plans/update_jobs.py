@@ -73,6 +73,7 @@ def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stale_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates received after a newer scrape of the same record had been received."""
     return updates.stale_updates(files.read_table(spark, data_dir, "record_updates"))
 
 
