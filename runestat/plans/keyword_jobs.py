@@ -238,3 +238,20 @@ def family_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     per_level = tagged.groupBy("family", "level").agg(F.sum("records").cast("bigint").alias("records"))
     fam = Window.partitionBy("family")
     return per_level.withColumn("share_pct", F.col("records") * 100.0 / F.sum("records").over(fam))
+
+
+# The level range a class is expected to cover.
+FIRST_LEVEL, LAST_LEVEL = 1, 30
+
+
+def class_level_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class with accepted records, the levels 1..30 that have no accepted record.
+
+    Each class's expected levels come from ``sequence`` exploded per class, so
+    no cross join is formed; the gaps are an anti-join with the levels seen.
+    """
+    seen = keywords.accepted_records(_records(spark, data_dir)).select("category", "level").distinct()
+    expected = seen.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(FIRST_LEVEL), F.lit(LAST_LEVEL))).alias("level")
+    )
+    return expected.join(seen, ["category", "level"], "left_anti")

@@ -95,3 +95,36 @@ def update_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"),
         "max_hours",
     )
+
+
+def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored record with a winning re-scrape: which fields the re-scrape changed.
+
+    Flags compare the stored row with the winning update, nulls equal to
+    nulls; ``keywords_changed`` compares the normalised keyword text, so
+    markup-only edits do not count.  Only updated ids are parsed, and the
+    winners are broadcast when small so the records table is read in place.
+    """
+    from runestat.functions.text import with_keyword_text
+    from runestat.operators.joins import join_small
+
+    records, batch = _tables(spark, data_dir)
+    win = updates.winning_updates(batch).select(
+        "id", *[F.col(c).alias(f"new_{c}") for c in updates.FIELDS], "deleted", "last_scraped_at"
+    )
+    both = join_small(records.select("id", *updates.FIELDS), win, "id", "inner")
+    both = with_keyword_text(with_keyword_text(both, "descriptionRaw", "_old_kw"), "new_descriptionRaw", "_new_kw")
+
+    def changed(a: str, b: str):
+        return ~F.col(a).eqNullSafe(F.col(b))
+
+    return both.select(
+        "id",
+        "deleted",
+        F.col("last_scraped_at").alias("scraped_at"),
+        changed("name", "new_name").alias("name_changed"),
+        changed("classname", "new_classname").alias("class_changed"),
+        changed("level", "new_level").alias("level_changed"),
+        changed("descriptionRaw", "new_descriptionRaw").alias("html_changed"),
+        changed("_old_kw", "_new_kw").alias("keywords_changed"),
+    )

@@ -46,3 +46,32 @@ def test_calibration_covers_the_validation_side(spark, sf001):
     assert all(0.0 <= b.observed_rate <= 1.0 for b in bins)
     assert all(a.max_score <= b.min_score for a, b in zip(bins, bins[1:]))
     assert bins[-1].observed_rate > bins[0].observed_rate
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_class_level_gaps_match_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = duck(data_dir).execute(reference_sql.load("class_level_gaps")).fetchall()
+    assert_same_rows(keyword_jobs.class_level_gaps(spark, data_dir), expected)
+
+
+def test_rescrape_changes_by_hand(spark, odd):
+    from test_records import brute_force_keyword_text
+
+    got = {r.id: r for r in update_jobs.rescrape_changes(spark, odd).collect()}
+    records = {r.id: r for r in files.read_table(spark, odd, "records").collect()}
+    best: dict = {}
+    for u in files.read_table(spark, odd, "record_updates").collect():
+        if u.id not in best or u.scraped_at > best[u.id].scraped_at:
+            best[u.id] = u
+    expected_ids = {i for i in best if i in records}
+    assert set(got) == expected_ids
+    for i in expected_ids:
+        old, new, row = records[i], best[i], got[i]
+        assert row.deleted == new.deleted
+        assert row.name_changed == (old.name != new.name)
+        assert row.class_changed == (old.classname != new.classname)
+        assert row.level_changed == (old.level != new.level)
+        assert row.html_changed == (old.descriptionRaw != new.descriptionRaw)
+        kw_old, kw_new = brute_force_keyword_text(old.descriptionRaw), brute_force_keyword_text(new.descriptionRaw)
+        assert row.keywords_changed == (kw_old != kw_new)
