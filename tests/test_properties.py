@@ -104,3 +104,29 @@ def test_level_validation(spark, levels):
     df = spark.createDataFrame([(v,) for v in levels], "level string")
     got = [r.l for r in df.select(parse_level(F.col("level")).alias("l")).collect()]
     assert got == [python_level(v) for v in levels]
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 12).map(lambda v: v / 4.0), st.integers(0, 1)), min_size=1, max_size=60),
+    buckets=st.integers(1, 6),
+)
+def test_exact_roc_and_auc(spark, rows, buckets):
+    from runestat.operators import roc
+
+    df = spark.createDataFrame(rows, "s double, y int")
+    pos = [s for s, y in rows if y == 1]
+    neg = [s for s, y in rows if y == 0]
+    auc = roc.roc_auc(df, "s", "y", buckets=buckets).first()
+    assert (auc.positives, auc.negatives) == (len(pos), len(neg))
+    if pos and neg:
+        won = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+        assert abs(auc.auc - won / (len(pos) * len(neg))) < 1e-12
+    else:
+        assert auc.auc is None
+    expected = []
+    for t in sorted({s for s, _ in rows}, reverse=True):
+        tp = sum(1 for p in pos if p >= t)
+        fp = sum(1 for n in neg if n >= t)
+        expected.append((t, fp / len(neg) if neg else None, tp / len(pos) if pos else None))
+    assert_same_rows(roc.roc_curve(df, "s", "y", buckets=buckets), expected, tol=1e-12)
