@@ -1,28 +1,24 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Every job reads a folder as a file stream and handles each micro-batch in
-``foreachBatch``.  Batch ``b`` reads the stored table as it stood before ``b``
-(the newest committed version at most ``b``) and writes version ``b + 1``.  The
-stream's checkpoint records which files each batch took; when a job stops and
-restarts, an unfinished batch is replayed with the same files and the same id,
-so it rewrites the same version and nothing is lost or counted twice.
-
-Counts tables are bounded by the vocabulary and are rewritten per batch.
-Record state grows with the ids, so each batch only appends its own rows as a
-delta and the deltas are folded into the base every few batches.
+``foreachBatch``, writing only what that batch adds under the batch's own
+number (a count delta, a record-state delta, or the batch's new distinct
+updates).  The stream's checkpoint records which files each batch took; when a
+job stops and restarts, an unfinished batch is replayed with the same files and
+the same number, so it rewrites the same folder and nothing is lost or counted
+twice.  Counts and record state fold their deltas into a new base every few
+batches, which keeps reads cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from runestat.operators import keywords, updates
-from runestat.sources import state_table, versioned
+from runestat.sources import count_table, state_table, versioned
 
 COUNT_SCHEMA = "category string, level int, keyword string, n bigint"
 
@@ -36,19 +32,6 @@ def file_stream(
     return reader.load(source_dir)
 
 
-def _versioned_sink(
-    spark: SparkSession, table_root: str, empty: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: table version b + 1 = step(version before b, batch b)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        base = versioned.latest_at_most(spark, table_root, batch_id)
-        before = empty if base is None else versioned.read_version(spark, table_root, base)
-        versioned.write_version(step(before, batch), table_root, batch_id + 1)
-
-    return handle
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -58,14 +41,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 # ---------------------------------------------------------------- keyword counts
 
 
-def add_counts(stored: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Stored keyed-line counts plus the counts of a batch of lines."""
-    fresh = keywords.count_keyed_lines(batch_lines)
-    return (
-        stored.unionByName(fresh)
-        .groupBy("category", "level", "keyword")
-        .agg(F.sum("n").cast("bigint").alias("n"))
-    )
+COUNT_KEYS = ["category", "level", "keyword"]
 
 
 def keyed_line_counts_stream(
@@ -76,11 +52,28 @@ def keyed_line_counts_stream(
     fmt: str = "parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Keep ``table_root`` equal to the keyed-line counts of every file seen in ``source_dir``."""
+    """Keep ``table_root`` (a base plus per-batch deltas) equal to the counts of every file seen.
+
+    Each batch writes only its own counts; every ``compact_every`` batches the
+    deltas are summed into a new base.  Read the table with :func:`keyed_line_counts`.
+    """
+    count_table.init(spark, table_root, spark.createDataFrame([], COUNT_SCHEMA))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch_id + 1
+        count_table.write_batch(table_root, b, keywords.count_keyed_lines(batch))
+        if b % compact_every == 0:
+            count_table.compact(spark, table_root, COUNT_KEYS, b)
+
     stream = file_stream(spark, source_dir, "value string", fmt, files_per_batch).select("value")
-    empty = spark.createDataFrame([], COUNT_SCHEMA)
-    return _run(stream, _versioned_sink(spark, table_root, empty, add_counts), checkpoint, available_now)
+    return _run(stream, handle, checkpoint, available_now)
+
+
+def keyed_line_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The counts kept by :func:`keyed_line_counts_stream`, after every committed batch."""
+    return count_table.read_counts(spark, table_root, COUNT_KEYS)
 
 
 # ---------------------------------------------------------------- record state
@@ -142,7 +135,7 @@ def scrape_activity_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = updates.activity_rows(batch)
-        if versioned_has_data(spark, table_root):
+        if _has_data(spark, table_root):
             prior = spark.read.parquet(table_root).where(F.col("batch_id") < batch_id)
             days = rows.select("day").distinct()
             prior = prior.join(F.broadcast(days), "day", "left_semi").select("id", "scraped_at")
@@ -153,7 +146,7 @@ def scrape_activity_stream(
     return _run(file_stream(spark, source_dir, schema, "parquet", files_per_batch), handle, checkpoint, available_now)
 
 
-def versioned_has_data(spark: SparkSession, root: str) -> bool:
+def _has_data(spark: SparkSession, root: str) -> bool:
     fs, path, _ = versioned.filesystem(spark, root)
     return bool(fs.exists(path)) and len(fs.listStatus(path)) > 0
 

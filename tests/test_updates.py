@@ -149,8 +149,10 @@ def test_keyed_line_stream_survives_restart(spark, odd, tmp_path):
     maintained.keyed_line_counts_stream(spark, f"{src}/*", table, ckpt, files_per_batch=1).awaitTermination()
     for i in range(2, 4):
         shutil.copytree(f"{staging}/chunk-{i:03d}", src / f"chunk-{i:03d}")
-    maintained.keyed_line_counts_stream(spark, f"{src}/*", table, ckpt, files_per_batch=1).awaitTermination()
-    assert_same_rows(versioned.read_latest(spark, table), keywords.count_keyed_lines(lines).collect())
+    maintained.keyed_line_counts_stream(
+        spark, f"{src}/*", table, ckpt, files_per_batch=1, compact_every=3
+    ).awaitTermination()
+    assert_same_rows(maintained.keyed_line_counts(spark, table), keywords.count_keyed_lines(lines).collect())
 
 
 def test_record_state_and_activity_streams(spark, odd, tmp_path):
