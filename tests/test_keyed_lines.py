@@ -127,3 +127,11 @@ def test_approx_top_keywords_bounds(spark, odd):
             assert abs(got[r.keyword].n - r["count"]) <= 0.001 * total
         if r["count"] < 0.009 * total:
             assert r.keyword not in got
+
+
+def test_count_file_reader_accepts_both_spacings(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text("'Fox''s_Paw_11','it''s',2\n'A_1', 'x', 3\n'A_1', '', 1\n", encoding="utf-8")
+    back = files.read_count_file(spark, str(folder))
+    assert_same_rows(back, [("Fox's_Paw_11", "it's", 2), ("A_1", "x", 3), ("A_1", "", 1)])
