@@ -159,3 +159,13 @@ def test_record_counts_match_a_plain_python_count(spark, odd):
             expected[(r.classname, level, k)] += 1
     got = keywords.count_record_keywords(rec)
     assert_same_rows(got, [(*k, n) for k, n in expected.items()])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_keyed_line_files_count_like_the_records(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    rec = files.read_table(spark, data_dir, "records")
+    path = str(tmp_path / "keyed")
+    files.write_keyed_lines(keywords.extract_record_keywords(rec), path)
+    from_text = keywords.count_keyed_lines(files.read_lines(spark, path))
+    assert_same_rows(from_text, keywords.count_record_keywords(rec).collect())
