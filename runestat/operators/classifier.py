@@ -23,7 +23,15 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer,
+    ImputerModel,
+    OneHotEncoder,
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -187,8 +195,8 @@ def coefficient_rows(model: LogisticRegressionModel) -> list[tuple[str, float]]:
 
 def numeric_stats(feature_model: PipelineModel) -> list[tuple[str, float | None, float, float]]:
     """(column, impute_mean, scale_mean, scale_std) for Age, Parch, SibSp, Fare."""
-    imputer = next(s for s in feature_model.stages if type(s).__name__ == "ImputerModel")
-    scaler = next(s for s in feature_model.stages if type(s).__name__ == "StandardScalerModel")
+    imputer = next(s for s in feature_model.stages if isinstance(s, ImputerModel))
+    scaler = next(s for s in feature_model.stages if isinstance(s, StandardScalerModel))
     surrogate = imputer.surrogateDF.first().asDict()
     mean, std = scaler.mean.toArray(), scaler.std.toArray()
     return [

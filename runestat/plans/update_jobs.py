@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from runestat import workspace
 from runestat.operators import keywords, updates
-from runestat.operators.joins import fits_broadcast
+from runestat.functions.text import with_keyword_text
+from runestat.operators.joins import fits_broadcast, join_small
 from runestat.sources import files, state_table, versioned
 
 
@@ -105,9 +106,6 @@ def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     markup-only edits do not count.  Only updated ids are parsed, and the
     winners are broadcast when small so the records table is read in place.
     """
-    from runestat.functions.text import with_keyword_text
-    from runestat.operators.joins import join_small
-
     records, batch = _tables(spark, data_dir)
     win = updates.winning_updates(batch).select(
         "id", *[F.col(c).alias(f"new_{c}") for c in updates.FIELDS], "deleted", "last_scraped_at"
