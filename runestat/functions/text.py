@@ -59,9 +59,18 @@ def _element_pattern(tag: str, css_class: str) -> str:
     )
 
 
+# Comments and script/style blocks hold no elements, though their text may look like markup.
+NON_MARKUP = "(?is)<!--.*?-->|<script\\b[^>]*>.*?</script\\s*>|<style\\b[^>]*>.*?</style\\s*>"
+
+
 def element_inner_html(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:
-    """Inner HTML of the first matching element; null when there is none."""
-    hit = F.regexp_extract(html_col, _element_pattern(tag, css_class), 1)
+    """Inner HTML of the first matching element; null when there is none.
+
+    Comments and script or style blocks are removed first, so markup-like text
+    inside them is never taken for the element.
+    """
+    visible = F.regexp_replace(html_col, NON_MARKUP, " ")
+    hit = F.regexp_extract(visible, _element_pattern(tag, css_class), 1)
     return F.substring(F.nullif(hit, F.lit("")), 2, 1 << 30)
 
 

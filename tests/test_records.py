@@ -19,6 +19,7 @@ WS = "[ \t\r\n\f\x0b\xa0]+"
 
 def brute_force_keyword_text(doc: str):
     """The keyword text of one page, computed the slow and obvious way."""
+    doc = re.sub(r"<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>", " ", doc, flags=re.I | re.S)
     for m in re.finditer(r"<p(?=[\s>/])([^>]*)>", doc, flags=re.I | re.S):
         am = re.search(r"(?:^|\s)class\s*=\s*(\"([^\"]*)\"|'([^']*)')", m.group(1), flags=re.I)
         if not am:
@@ -169,3 +170,14 @@ def test_keyed_line_files_count_like_the_records(spark, request, folder, tmp_pat
     files.write_keyed_lines(keywords.extract_record_keywords(rec), path)
     from_text = keywords.count_keyed_lines(files.read_lines(spark, path))
     assert_same_rows(from_text, keywords.count_record_keywords(rec).collect())
+
+
+def test_comments_and_scripts_hide_no_keyword_block(spark):
+    page = (
+        '<!-- <p class="powerstat">old</p> -->'
+        "<script>s = \"<p class='powerstat'>js</p>\";</script>"
+        '<style>p.powerstat { }</style><p class="powerstat">Real, Block</p>'
+    )
+    df = spark.createDataFrame([(1, page)], "id long, descriptionRaw string")
+    assert keywords.record_keyword_text(df).first().keyword_text == "real block"
+    assert brute_force_keyword_text(page) == "real block"
