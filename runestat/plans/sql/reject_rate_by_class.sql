@@ -2,7 +2,7 @@
 WITH flags AS (
     SELECT classname,
            level IS NULL OR NOT (regexp_matches(level, '^ *[+-]?[0-9]+ *$') AND TRY_CAST(trim(level, ' ') AS INTEGER) IS NOT NULL) AS bad,
-           NOT regexp_matches(descriptionRaw,
+           NOT regexp_matches(regexp_replace(descriptionRaw, '(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>', ' ', 'g'),
                '(?s)(?i:<p)(?:[ \t\r\n\f][^>]*?)?[ \t\r\n\f](?i:class)[ \t\r\n\f]*=[ \t\r\n\f]*(?:"(?:[^"]*?[ \t\r\n\f])?powerstat(?:[ \t\r\n\f][^"]*)?"|''(?:[^'']*?[ \t\r\n\f])?powerstat(?:[ \t\r\n\f][^'']*)?'')[^>]*?>.*?(?i:</p[ \t\r\n\f]*>)') AS no_block
     FROM records
 )
