@@ -132,3 +132,14 @@ def test_preview_is_a_top_k_in_a_stated_order(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     ids = [r.PassengerId for r in top.collect()]
     assert ids == sorted(r.PassengerId for r in rows.select("PassengerId").collect())[:5]
+
+
+def test_exact_auc_equals_the_evaluator_without_binning(spark, odd):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = passenger_jobs.passengers(spark, odd)
+    kept = rows.where(F.col("Fare").isNotNull() & ~F.isnan("Fare")).select(
+        F.col("Fare").alias("score"), F.col("Survived").cast("double").alias("label")
+    )
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(kept)
+    assert passenger_jobs.roc_auc_of_score(spark, odd).first().auc == pytest.approx(mllib, abs=1e-12)
