@@ -1,9 +1,10 @@
 """Jobs that keep a stored records table and its keyword counts in step with re-scrapes.
 
 The records state is a base plus per-batch deltas (see
-:mod:`runestat.sources.state_table`); the counts are versioned folders (see
-:mod:`runestat.sources.versioned`) numbered by batch, so counts version ``k``
-always describes the records after batch ``k``.
+:mod:`runestat.sources.state_table`), and so are the counts (see
+:mod:`runestat.sources.count_table`): batch ``k`` of the counts holds the count
+changes made by batch ``k`` of the records, so both tables read to the same
+point describe each other.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ from runestat import workspace
 from runestat.operators import keywords, updates
 from runestat.functions.text import with_keyword_text
 from runestat.operators.joins import fits_broadcast, join_small
-from runestat.sources import files, state_table, versioned
+from runestat.sources import count_table, files, state_table
+
+
+COUNT_KEYS = ["category", "level", "keyword"]
 
 
 def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, batch_id: int, batch: DataFrame) -> None:
-    """Bring the stored counts from the state before ``batch_id`` to the state after it.
+    """Store the count changes that batch ``batch_id`` made to the records state.
 
-    The counts of the batch's ids are taken out as they were before the batch
-    and added back as they are after it; groups whose count reaches 0 vanish.
-    Only the batch's ids are parsed again, never the whole table.  Counts
-    version ``b`` always describes the state after batch ``b``.
+    The counts of the batch's ids as they were before the batch are
+    subtracted from their counts after it; only those ids are parsed again,
+    never the whole table.  The changes go to the counts table as the batch's
+    delta, so reading the table after batch ``b`` gives a full recount of the
+    records after batch ``b``.
     """
     before = state_table.read_state(spark, state_root, through=batch_id - 1)
     after = state_table.read_state(spark, state_root, through=batch_id)
@@ -32,15 +37,13 @@ def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, batch
     ids = F.broadcast(ids) if fits_broadcast(ids) else ids
     old = _counts_of(before.join(ids, "id", "left_semi"))
     new = _counts_of(after.join(ids, "id", "left_semi"))
-    stored = versioned.read_version(spark, counts_root, versioned.latest_at_most(spark, counts_root, batch_id - 1))
-    delta = new.unionByName(old.withColumn("n", -F.col("n")))
-    merged = (
-        stored.unionByName(delta)
-        .groupBy("category", "level", "keyword")
+    change = (
+        new.unionByName(old.withColumn("n", -F.col("n")))
+        .groupBy(*COUNT_KEYS)
         .agg(F.sum("n").cast("bigint").alias("n"))
         .where(F.col("n") != 0)
     )
-    versioned.write_version(merged, counts_root, batch_id)
+    count_table.write_batch(counts_root, batch_id, change)
 
 
 def _counts_of(state: DataFrame) -> DataFrame:
@@ -66,11 +69,10 @@ def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFram
     root = workspace.fresh_dir(spark, "tables/records_state")
     counts_root = workspace.fresh_dir(spark, "tables/record_counts")
     state_table.init(spark, root, updates.initial_state(records))
-    if not versioned.is_committed(spark, counts_root, 0):
-        versioned.write_version(_counts_of(state_table.read_state(spark, root, through=0)), counts_root, 0)
+    count_table.init(spark, counts_root, _counts_of(state_table.read_state(spark, root, through=0)))
     state_table.write_batch(spark, root, 1, batch)
     refresh_counts(spark, root, counts_root, 1, batch)
-    return versioned.read_version(spark, counts_root, 1)
+    return count_table.read_counts(spark, counts_root, COUNT_KEYS)
 
 
 def stale_updates(spark: SparkSession, data_dir: str) -> DataFrame:

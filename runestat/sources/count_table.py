@@ -49,7 +49,7 @@ def init(spark: SparkSession, root: str, counts: DataFrame) -> None:
 
 
 def write_batch(root: str, batch_id: int, counts: DataFrame) -> None:
-    """Store the counts of batch ``batch_id`` (1, 2, ...)."""
+    """Store the count changes of batch ``batch_id`` (1, 2, ...); negative changes are allowed."""
     counts.write.mode("overwrite").parquet(_delta_path(root, batch_id))
 
 
@@ -63,7 +63,8 @@ def read_counts(spark: SparkSession, root: str, keys: Sequence[str], through: in
     if not deltas:
         return counts
     rows = counts.unionByName(spark.read.parquet(*[_delta_path(root, b) for b in deltas]))
-    return rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+    # Deltas may be negative; keys whose counts cancel out disappear.
+    return rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
 
 
 def compact(spark: SparkSession, root: str, keys: Sequence[str], through: int) -> None:

@@ -192,3 +192,24 @@ def test_stale_updates_with_one_hot_id(spark):
             expected.append((i, ts(round(s, 3)), ts(round(g, 3)), newer))
     for b in (1, 3, 16):
         assert_same_rows(updates.stale_updates(df, buckets=b), expected)
+
+
+def test_counts_follow_several_batches(spark, odd, tmp_path):
+    from runestat.sources import count_table
+
+    records = files.read_table(spark, odd, "records")
+    ups = files.read_table(spark, odd, "record_updates").withColumn("_k", F.col("id") % 3)
+    root, counts_root = str(tmp_path / "state"), str(tmp_path / "counts")
+    state_table.init(spark, root, updates.initial_state(records))
+    count_table.init(spark, counts_root, keywords.count_record_keywords(records))
+    for b, k in enumerate([1, 2, 0], start=1):
+        batch = ups.where(F.col("_k") == k).drop("_k")
+        state_table.write_batch(spark, root, b, batch)
+        update_jobs.refresh_counts(spark, root, counts_root, b, batch)
+        if b == 2:
+            count_table.compact(spark, counts_root, update_jobs.COUNT_KEYS, 2)
+    final = updates.current_records(state_table.read_state(spark, root))
+    assert_same_rows(
+        count_table.read_counts(spark, counts_root, update_jobs.COUNT_KEYS),
+        keywords.count_record_keywords(final).collect(),
+    )
