@@ -31,15 +31,7 @@ def _delta_path(root: str, batch_id: int) -> str:
 
 
 def _committed_deltas(spark: SparkSession, root: str) -> list[int]:
-    fs, hpath, jvm = versioned.filesystem(spark, f"{root.rstrip('/')}/delta")
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return versioned.committed_batches(spark, f"{root.rstrip('/')}/delta")
 
 
 def init(spark: SparkSession, root: str, counts: DataFrame) -> None:

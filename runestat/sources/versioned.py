@@ -1,7 +1,8 @@
 """Stored tables that are replaced whole, one committed version at a time.
 
 A table is a folder of versions ``v=00000000``, ``v=00000001``, ... each a
-complete Parquet snapshot.  A version counts once Spark's committer has
+complete Parquet snapshot; the record-state and count tables keep their bases
+this way.  A version counts once Spark's committer has
 written its ``_SUCCESS`` marker, so a job that stops part-way leaves no
 visible half-written state; running it again rewrites the same version from
 the same inputs.  Readers take the newest committed version.
@@ -66,15 +67,14 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version; raises when the table has none."""
-    version = latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return read_version(spark, root, version)
-
-
-def latest_at_most(spark: SparkSession, root: str, version: int) -> int | None:
-    """The newest committed version not after ``version``."""
-    older = [v for v in committed_versions(spark, root) if v <= version]
-    return older[-1] if older else None
+def committed_batches(spark: SparkSession, parent: str) -> list[int]:
+    """Numbers ``b`` of the completely written ``<parent>/batch=<b>`` folders, ascending."""
+    fs, hpath, jvm = filesystem(spark, parent)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
