@@ -139,6 +139,13 @@ def validation_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(validation_scores(spark, data_dir), "p1", LABEL)
 
 
+def training_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC curve of the tuned model's P(1) on the training side it was fitted on."""
+    model = saved_model(spark, data_dir)
+    train, _ = _sides(spark, data_dir)
+    return roc.roc_curve(classifier.scores(model, train), "p1", LABEL)
+
+
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """(iteration, loss) of the solver when the tuned model is refitted on the training side."""
     tuned = classifier.lr_stage(saved_model(spark, data_dir))

@@ -107,3 +107,10 @@ def test_unpenalised_fit_matches_newton(spark, sf001):
 def test_loss_history_falls(spark, sf001, trained):
     hist = [r.loss for r in model_jobs.training_loss_history(spark, sf001).orderBy("iteration").collect()]
     assert len(hist) >= 2 and hist[-1] <= hist[0]
+
+
+def test_training_curve_area_is_the_training_auc(spark, sf001, trained):
+    pts = sorted((r.fpr, r.tpr) for r in model_jobs.training_roc_curve(spark, sf001).collect())
+    pts = [(0.0, 0.0), *pts, (1.0, 1.0)]
+    area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
+    assert area == pytest.approx(trained.train_auc, abs=1e-6)
