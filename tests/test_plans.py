@@ -53,3 +53,34 @@ def test_counts_combine_before_the_shuffle(spark, sf001):
     plan = plan_of(counts)
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 1 and "partial_count" in plan
+
+
+def test_broadcast_guard_counts_bytes_as_well_as_rows(spark):
+    from runestat.operators.joins import fits_broadcast
+
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "id long, html string")
+    assert fits_broadcast(wide)
+    assert not fits_broadcast(wide, max_rows=10)
+    assert not fits_broadcast(wide, max_bytes=10_000)
+    assert fits_broadcast(wide.limit(0))
+
+
+def test_merge_falls_back_to_a_shuffled_join_beyond_the_bound(spark, sf001, monkeypatch):
+    from conftest import assert_same_rows
+
+    from runestat.operators import joins
+
+    state = updates.initial_state(files.read_table(spark, sf001, "records"))
+    batch = files.read_table(spark, sf001, "record_updates")
+    broadcast_rows = updates.merge_updates(state, batch).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    # Spark's own size-based broadcast is switched off too, to see the shuffled plan.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = updates.merge_updates(state, batch)
+        plan = plan_of(shuffled)
+        rows = shuffled.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
+    assert_same_rows(rows, broadcast_rows)
