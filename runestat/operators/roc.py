@@ -82,6 +82,7 @@ def cumulative_counts(
         "bucket", "score", "pos", "neg",
         F.sum("pos").over(within).alias("tp_in"), F.sum("neg").over(within).alias("fp_in"),
     )
+    # One offset row per bucket is broadcast.
     joined = running.join(F.broadcast(offsets_df), "bucket")
     cum = joined.select(
         "score", "pos", "neg",

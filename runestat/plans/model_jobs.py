@@ -129,6 +129,7 @@ def confusion_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame
     scored = validation_scores(spark, data_dir)
     counts = scored.groupBy(F.col(LABEL).alias("label"), "prediction").agg(F.count(F.lit(1)).alias("n"))
     cells = spark.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], "label int, prediction int")
+    # At most four (label, prediction) rows are broadcast.
     return cells.join(F.broadcast(counts), ["label", "prediction"], "left").select(
         "label", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from runestat.operators import keywords, updates
+from runestat.operators.joins import join_small
 from runestat.sources import count_table, state_table, versioned
 
 COUNT_SCHEMA = "category string, level int, keyword string, n bigint"
@@ -138,7 +139,7 @@ def scrape_activity_stream(
         if _has_data(spark, table_root):
             prior = spark.read.parquet(table_root).where(F.col("batch_id") < batch_id)
             days = rows.select("day").distinct()
-            prior = prior.join(F.broadcast(days), "day", "left_semi").select("id", "scraped_at")
+            prior = join_small(prior, days, "day", "left_semi").select("id", "scraped_at")
             rows = rows.join(prior, ["id", "scraped_at"], "left_anti")
         out = f"{table_root.rstrip('/')}/batch_id={batch_id}"
         rows.write.mode("overwrite").partitionBy("day").parquet(out)
