@@ -143,3 +143,18 @@ def test_exact_auc_equals_the_evaluator_without_binning(spark, odd):
     )
     mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(kept)
     assert passenger_jobs.roc_auc_of_score(spark, odd).first().auc == pytest.approx(mllib, abs=1e-12)
+
+
+def test_string_index_report_matches_the_fitted_indexers(spark, odd):
+    from pyspark.ml.feature import StringIndexerModel
+
+    from runestat.operators import classifier
+
+    model = classifier.fit_features(passenger_jobs.training_rows(spark, odd))
+    indexers = {m.getInputCol(): m.labels for m in model.stages if isinstance(m, StringIndexerModel)}
+    report = passenger_jobs.string_index(spark, odd).collect()
+    for column in ("Sex", "Embarked"):
+        rows = sorted((r["index"], r.value) for r in report if r.column == column and r.value is not None)
+        assert [v for _, v in rows] == list(indexers[column])
+    bucket = [r for r in report if r.column == "Embarked" and r.value is None]
+    assert len(bucket) == 1 and bucket[0]["index"] == len(indexers["Embarked"])
