@@ -84,3 +84,13 @@ def test_merge_falls_back_to_a_shuffled_join_beyond_the_bound(spark, sf001, monk
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
     assert_same_rows(rows, broadcast_rows)
+
+
+def test_fan_out_only_spreads_inputs_with_few_splits(spark):
+    from runestat.operators.partitioning import fan_out
+
+    target = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 1000, 1, 1)
+    many = spark.range(0, 1000, 1, target + 2)
+    assert fan_out(few).rdd.getNumPartitions() == target
+    assert fan_out(many) is many
