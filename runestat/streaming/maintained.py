@@ -137,7 +137,7 @@ def scrape_activity_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = updates.activity_rows(batch)
         if _has_data(spark, table_root):
-            prior = spark.read.parquet(table_root).where(F.col("batch_id") < batch_id)
+            prior = _stored_activity(spark, table_root).where(F.col("batch_id") < batch_id)
             days = rows.select("day").distinct()
             prior = join_small(prior, days, "day", "left_semi").select("id", "scraped_at")
             rows = rows.join(prior, ["id", "scraped_at"], "left_anti")
@@ -152,7 +152,16 @@ def _has_data(spark: SparkSession, root: str) -> bool:
     return bool(fs.exists(path)) and len(fs.listStatus(path)) > 0
 
 
+# Rows stored by the activity stream, partition columns last.
+ACTIVITY_SCHEMA = "id bigint, scraped_at timestamp, deleted boolean, late boolean, batch_id int, day date"
+
+
+def _stored_activity(spark: SparkSession, table_root: str) -> DataFrame:
+    # An explicit schema: a first batch that stopped part-way leaves a folder with no data files.
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(table_root)
+
+
 def scrape_activity(spark: SparkSession, table_root: str) -> DataFrame:
     """Daily activity over everything the activity stream has stored."""
-    stored = spark.read.parquet(table_root).select("id", "scraped_at", "day", "deleted", "late")
+    stored = _stored_activity(spark, table_root).select("id", "scraped_at", "day", "deleted", "late")
     return updates.daily_activity(stored)

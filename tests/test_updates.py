@@ -213,3 +213,16 @@ def test_counts_follow_several_batches(spark, odd, tmp_path):
         count_table.read_counts(spark, counts_root, update_jobs.COUNT_KEYS),
         keywords.count_record_keywords(final).collect(),
     )
+
+
+def test_activity_stream_restarts_after_an_unfinished_first_batch(spark, odd, tmp_path):
+    ups = files.read_table(spark, odd, "record_updates")
+    src = str(tmp_path / "updates")
+    _write_chunks(ups, src, 2)
+    root = tmp_path / "activity"
+    # What a first batch that stopped while writing leaves behind: a folder without data files.
+    (root / "batch_id=0" / "_temporary" / "0").mkdir(parents=True)
+    q = maintained.scrape_activity_stream(spark, f"{src}/*", str(root), str(tmp_path / "c"), ups.schema, files_per_batch=1)
+    q.awaitTermination()
+    expected = duck(odd).execute(reference_sql.load("daily_scrape_activity")).fetchall()
+    assert_same_rows(maintained.scrape_activity(spark, str(root)), expected)
