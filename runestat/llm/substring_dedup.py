@@ -36,10 +36,10 @@ SHARD = 4 << 20
 
 
 def anchors_of(words: Words, window: int, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each window that lies within one text starts, where its anchor starts, and the anchor's hash."""
+    """Where each window that lies within one text starts, where its anchor first stands in it, and the anchor's hash."""
     n = len(words.hashes) - window + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     hashes = runs(words.hashes, anchor)
     places = np.arange(len(hashes))
     span, wanted = 1, window - anchor + 1
@@ -55,29 +55,35 @@ def anchors_of(words: Words, window: int, anchor: int = ANCHOR) -> tuple[np.ndar
 
 
 def _passages(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with one anchor: text number, first word, last word, anchor; words count from the text's start."""
+    """Stretches of windows with one anchor: text number, first word, last word, anchor, and its occurrences as 1 or 2 for more.
+
+    Words count from the text's start.
+    """
     starts, places, anchors = anchors_of(words, window)
     if not len(starts):
-        return (starts,) * 4
+        return (starts,) * 5
     new = np.ones(len(starts), bool)
-    new[1:] = (places[1:] != places[:-1]) | (starts[1:] != starts[:-1] + 1)
-    first = np.flatnonzero(new)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
+    # Where a text repeats itself one anchor can go on and on; no passage has more windows than a window has words.
+    since = np.arange(len(starts)) - np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))
+    first = np.flatnonzero(since % window == 0)
     last = np.append(first[1:], len(starts)) - 1
     owner = words.owners[starts[first]]
     base = words.bounds[owner]
-    return owner, starts[first] - base, starts[last] + window - 1 - base, anchors[first]
+    return owner, starts[first] - base, starts[last] + window - 1 - base, anchors[first], 1 + (places[first] != places[last])
 
 
 def anchor_places(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc_id, first, last) of every passage whose windows share an anchor."""
+    """(anchor, doc_id, first, last, times) of every passage whose windows share an anchor."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            owner, first, last, anchor = _passages(words_of(batch.column("text")), window)
+            owner, first, last, anchor, times = _passages(words_of(batch.column("text")), window)
             ids = batch.column("doc_id").take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), ids, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["anchor", "doc_id", "first", "last"])
+            numbers = [pa.array(column.astype(np.int32)) for column in (first, last, times)]
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), ids, *numbers], ["anchor", "doc_id", "first", "last", "times"])
 
-    return docs.mapInArrow(apply, "anchor long, doc_id long, first int, last int")
+    return docs.mapInArrow(apply, "anchor long, doc_id long, first int, last int, times int")
 
 
 def _cut(rows: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def locate(passages: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.
     starts = np.flatnonzero(owners[: len(hashes)] == owners[window - 1 :]) if len(hashes) else np.zeros(0, np.int64)
     _, seen, again, times = np.unique(hashes[starts], return_index=True, return_inverse=True, return_counts=True)
     recurs = times[again] > 1
-    # A run of recurring windows is covered by its first and last, since a passage is under two windows long.
+    # A run of recurring windows is covered by its first and last, as it has no more windows than a window has words.
     joined = recurs[1:] & recurs[:-1] & (starts[1:] == starts[:-1] + 1)
     edge = recurs & ~(np.append(False, joined) & np.append(joined, False))
     chosen = np.unique(again[edge], return_index=True)[1]
@@ -135,9 +141,13 @@ def locate(passages: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, first, last): words covered by windows that occur more than once; spans may overlap."""
+    """(doc_id, first, last, single): words covered by windows that occur more than once; spans may overlap.
+
+    A ``single`` other than 0 is the hash of a window of a crowded anchor, which
+    counts only if another task has it too.
+    """
     places = anchor_places(docs, window)
-    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = places.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
     salts = F.ceil(F.col("n") / CROWD)
     known = places.join(repeated, "anchor").select(
         "doc_id", F.struct("anchor", F.pmod(F.xxhash64("doc_id", "first"), salts).cast("int").alias("salt"), "first", "last", (salts > 1).alias("crowded")).alias("place")
@@ -175,16 +185,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield flush(pa.Table.from_batches(held))
 
     dealt = _cut(rows).repartition(shards, "anchor", "salt").sortWithinPartitions("anchor", "salt")
-    spans = dealt.mapInArrow(search, "doc_id long, first int, last int, single long")
-    return spans
+    return dealt.mapInArrow(search, "doc_id long, first int, last int, single long")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """(doc_id, spans) with the windows of crowded anchors that several tasks hold."""
-    crowded = spans.where("single != 0")
-    recurring = crowded.groupBy("single").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("single")
-    found = spans.where("single = 0").union(crowded.join(recurring, "single", "left_semi").select(spans.columns))
-    return found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    """(doc_id, spans) with the windows of crowded anchors only if several tasks hold them."""
+    place = F.struct("doc_id", "first", "last")
+    together = spans.groupBy("single", F.when(F.col("single") == 0, F.col("doc_id")).alias("owner"))
+    found = together.agg(F.count(F.lit(1)).alias("n"), F.collect_list(place).alias("places")).where("single = 0 or n > 1")
+    return found.select(F.explode("places").alias("place")).groupBy("place.doc_id").agg(F.collect_set(F.struct("place.first", "place.last")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
