@@ -3,9 +3,10 @@
 Documents with the same set of shingles are one class from the start, so a
 text that was copied many times is compared once.  Each class has many minima
 of universal hashes, cut into bands; classes that agree on a whole band meet in
-a bucket.  In a bucket everyone is first compared with one leader only, which
-joins up large groups of copies with as many comparisons as they have members.
-What the leaders leave apart is then compared in full, in blocks.  Candidates
+a bucket.  In a bucket everyone is first compared with one leader only, each
+document with its first leader and then, where still apart, with the leaders of
+its other buckets.  This joins up large groups of copies by a few comparisons for
+each member.  What the leaders leave apart is then compared in full, in blocks.  Candidates
 pass a check of their signatures and then of their whole sets, and components
 are found by large-star and small-star.
 """
@@ -180,6 +181,14 @@ def _apart(buckets: DataFrame, classes: DataFrame, component: DataFrame, similar
     return members.join(classes.select("id", "signature"), "id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _across(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends lie in different components so far."""
+    for end in ("a", "b"):
+        own = component.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return pairs.where("of_a != of_b").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -206,13 +215,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     nearest = led.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_confirmed(nearest, texts, size, percent), "links")
     component = connected_components(links)
-
-    rest = led.join(nearest, ["a", "b"], "left_anti").union(_apart(buckets.select("bucket", "id"), classes, component, percent / 100)).distinct()
-    for end in ("a", "b"):
-        own = component.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
-        rest = rest.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    more = _confirmed(rest.where("of_a != of_b").select("a", "b"), texts, size, percent)
-    component = connected_components(stored(links.union(more), "links"))
+    for later in ("leaders", "others"):
+        pairs = led if later == "leaders" else _apart(buckets.select("bucket", "id"), classes, component, percent / 100)
+        links = stored(links.union(_confirmed(_across(pairs, component), texts, size, percent)), "links")
+        component = connected_components(links)
 
     members = filled.select("doc_id", "content", "n").join(first, ["content", "n"]).select("doc_id", "id")
     named = members.join(component, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
