@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,7 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
-
-_cache: dict[bytes, bytes] = {}
+MARKS = tuple(".,;:!?")
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER) -> str:
@@ -41,25 +41,46 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones themselves, the others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 def word_encoder(tokenizer_json: str):
     """A function from UTF-8 texts to their token ids as little-endian 32-bit integers.
 
     This vocabulary never joins characters across white space, so a text's ids
-    are those of its words in turn, and frequent words are looked up.
+    are those of its words in turn, and frequent words are looked up.  Letters
+    are read in lower case and apart from a mark behind them, and a word of
+    letters only goes straight to the tokenizer's model.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    letters = _byte_letters()
+    cache: dict[bytes, bytes] = {}
+
+    def ids_of(word: str) -> bytes:
+        lower = word.lower()
+        if lower.isalpha() and is_normalized("NFC", word):
+            found = [token.id for token in tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(letters))]
+        elif word[-1:] in MARKS and lower[:-1].isalpha():
+            return ids_of(word[:-1]) + ids_of(word[-1])
+        else:
+            found = tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        if len(_cache) > CACHED_WORDS:
-            _cache.clear()
-        new = list({w for words in split for w in words if w not in _cache})
-        for word, found in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            _cache[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(_cache.__getitem__, words)) for words in split]
+        if len(cache) > CACHED_WORDS:
+            cache.clear()
+        for words in split:
+            for word in set(words).difference(cache):
+                cache[word] = ids_of(word.decode())
+        return [b"".join(map(cache.__getitem__, words)) for words in split]
 
     return encode
 
