@@ -23,12 +23,30 @@ from runestat.llm.words import slices
 from runestat.sources import files
 
 MODEL = "piece_bpe_32k.model"
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 400_000
 #: Characters between two looks for a settled boundary.
 STRIDE = 64
 NEVER = float("-inf")
 
 
+def _chunks(pieces: Iterable[str]) -> re.Pattern[str]:
+    """A pattern for chunks of text that no piece can reach across, so that each can be encoded on its own.
+
+    In most vocabularies a piece has spaces only at its start, and letters and
+    other characters don't share one.  The rare signs that break the second rule
+    count as no letters; a vocabulary that still breaks a rule has longer chunks.
+    """
+    letters, others = r"[^\W\d_{}]", r"(?:[^\w ]|[\d_{}])"
+    mixed = f"{letters}{others}|{others}{letters}".replace("{}", "")
+    signs = re.escape("".join({c for piece in pieces if re.search(mixed, piece) for c in piece if c.isalnum() and not c.isalpha()}))
+    letters, others = letters.replace("{}", signs), others.replace("{}", signs) if signs else others.replace("{}", "")
+    if any(re.search("[^ ] ", piece) for piece in pieces):
+        return re.compile(r"(?s).+")
+    if any(re.search(f"{letters}{others}|{others}{letters}", piece) for piece in pieces):
+        return re.compile(r" *[^ ]+| +")
+    return re.compile(f" *(?:{letters}+|{others}+)| +")
+
+
 class Pieces:
     """A vocabulary with byte pieces, built from a serialised SentencePiece model."""
 
@@ -39,7 +57,7 @@ class Pieces:
         self.ids: dict[str, int] = {}
         scores: dict[str, float] = {}
         self.bytes = [0] * 256
-        self.spelled: list[bytes] = []
+        spellings = []
         for i in range(source.vocab_size()):
             piece = source.id_to_piece(i)
             spelled = b""
@@ -49,40 +67,43 @@ class Pieces:
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 plain = piece.replace("▁", " ")
                 self.ids[plain], scores[plain], spelled = i, source.get_score(i), plain.encode()
-            self.spelled.append(spelled)
+            spellings.append(spelled)
+        #: The bytes of all pieces, and where each piece's begin.
+        self.letters = np.frombuffer(b"".join(spellings), np.uint8)
+        self.places = np.cumsum([0, *map(len, spellings)])
         self.longest = max(map(len, self.ids), default=1)
         self.worst = min(scores.values(), default=0.0) - 10
         #: Scores of the pieces; what only begins a piece has none to speak of.
         self.known = {piece[:n]: NEVER for piece in scores for n in range(1, len(piece))} | scores
-        joined = any(re.search("[^ ] ", piece) for piece in self.ids)
-        apart = "".join(c for c in "\n\t" if not any(c in piece for piece in self.ids))
-        #: Chunks that no piece can reach across, so that each can be encoded on its own.
-        self.chunks = re.compile(r"(?s).+" if joined else rf"[{apart}]| *[^ {apart}]+| +" if apart else r" *[^ ]+| +")
+        self.chunks = _chunks(self.ids)
         self.cache: dict[str, bytes] = {}
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation, given out as soon as they are settled."""
-        known, longest, worst = self.known, self.longest, self.worst
+        known, longest, worst = self.known.get, self.longest, self.worst
         done, at, end = 0, 0, len(text)
         # By boundary, counted from the last settled one: the best score up to it, and where its last piece starts.
-        scores, starts = [0.0] + [NEVER] * longest, [0] * (longest + 1)
+        room = min(end, STRIDE + longest) + 1
+        scores, starts = [0.0] + [NEVER] * room, [0] * (room + 1)
         while at < end:
-            score = scores[at - done]
-            to = at + 1
-            if score + worst > scores[to - done]:
-                scores[to - done], starts[to - done] = score + worst, at
-            while to <= end and (found := known.get(text[at:to])) is not None:
+            score, here = scores[at - done], at - done + 1
+            if score + worst > scores[here]:
+                scores[here], starts[here] = score + worst, at
+            for to in range(at + 1, end + 1):
+                found = known(text[at:to])
+                if found is None:
+                    break
                 if score + found > scores[to - done]:
                     scores[to - done], starts[to - done] = score + found, at
-                to += 1
             at += 1
-            scores.append(NEVER)
-            starts.append(0)
             if at - done >= STRIDE and at < end:
-                settled = self._shared(starts, done, [p for p in range(at, at + longest) if scores[p - done] > NEVER])
-                if settled > done:
-                    yield from self._ids(text, starts, done, settled)
-                    scores, starts, done = scores[settled - done :], starts[settled - done :], settled
+                ends = [p for p in range(at, min(at + longest, end + 1)) if scores[p - done] > NEVER]
+                settled = self._shared(starts, done, ends)
+                yield from self._ids(text, starts, done, settled)
+                scores, starts, done = scores[settled - done :], starts[settled - done :], settled
+                more = at - done + STRIDE + longest + 1 - len(scores)
+                scores += [NEVER] * more
+                starts += [0] * more
         yield from self._ids(text, starts, done, end)
 
     @staticmethod
@@ -107,19 +128,19 @@ class Pieces:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as 32-bit integers; a space is put before it, as the vocabulary expects."""
-        found = []
-        for chunk in self.chunks.findall(f" {text}") if text else ():
-            ids = self.cache.get(chunk)
-            if ids is None:
-                if len(self.cache) >= CACHED_CHUNKS:
-                    self.cache.clear()
-                ids = self.cache[chunk] = np.fromiter(self.stream(chunk), "<i4").tobytes()
-            found.append(ids)
-        return b"".join(found)
-
-    def decode(self, ids: Iterable[int]) -> str:
+        chunks = self.chunks.findall(f" {text}") if text else []
+        if len(self.cache) > CACHED_CHUNKS:
+            self.cache.clear()
+        for chunk in set(chunks).difference(self.cache):
+            self.cache[chunk] = np.fromiter(self.stream(chunk), "<i4").tobytes()
+        return b"".join(map(self.cache.__getitem__, chunks))
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text that has these ids."""
-        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode(errors="replace")
+        sizes = np.diff(self.places)[ids]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.places[ids] - ends + sizes, sizes)
+        return self.letters[at][1:].tobytes().decode(errors="replace")
 
 
 _loaded: dict[int, Pieces] = {}
@@ -148,6 +169,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
         for batch in (s for b in batches for s in slices(b, "text")):
             ids = [None if t is None else np.frombuffer(pieces.encode(t), "<i4") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        pieces.cache.clear()
 
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(encode, f"doc_id {dict(docs.dtypes)[id_column]}, ids array<int>")
 
@@ -159,7 +181,8 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value)
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in batch.column("ids").to_pylist()]
+            column = batch.column("ids")
+            texts = [pieces.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in column]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids array<int>, text string")
