@@ -12,6 +12,7 @@ when no two others would.  What is left is placed by best fit, longest first.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -64,14 +65,15 @@ def word_encoder(tokenizer_json: str):
     cache: dict[bytes, bytes] = {}
 
     def ids_of(word: str) -> bytes:
-        lower = word.lower()
+        # Letter by letter, as the tokenizer does it: a sigma looks the same at the end of a word.
+        lower = word.lower() if word.isascii() else "".join(map(str.lower, word))
         if lower.isalpha() and is_normalized("NFC", word):
             found = [token.id for token in tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(letters))]
         elif word[-1:] in MARKS and lower[:-1].isalpha():
             return ids_of(word[:-1]) + ids_of(word[-1])
         else:
             found = tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        return struct.pack(f"<{len(found)}I", *found)
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
