@@ -94,6 +94,15 @@ def summarise(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(apply, "doc_id long, n long, content long, signature binary")
 
 
+def _bucket_keys(minima: np.ndarray) -> np.ndarray:
+    """The bucket of each signature in each band."""
+    minima = minima.reshape(-1, BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), minima.shape[:2])
+    for k in range(ROWS):
+        keys = mix(keys * np.uint64(BASE) + minima[:, :, k])
+    return keys.view(np.int64)
+
+
 def band_buckets(classes: DataFrame) -> DataFrame:
     """(bucket, id) for every band of every signature."""
 
@@ -101,12 +110,9 @@ def band_buckets(classes: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            minima = _matrix(batch.column("signature"), np.uint32).reshape(-1, BANDS, ROWS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), minima.shape[:2])
-            for k in range(ROWS):
-                keys = mix(keys * np.uint64(BASE) + minima[:, :, k])
+            keys = _bucket_keys(_matrix(batch.column("signature"), np.uint32))
             ids = np.repeat(batch.column("id").to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["bucket", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["bucket", "id"])
 
     return classes.select("id", "signature").mapInArrow(apply, "bucket long, id long")
 
@@ -131,17 +137,18 @@ def _alike(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame
     return pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right").mapInArrow(apply, "a long, b long")
 
 
+def _linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "left")):
             (x, xs), (y, ys) = (shingle_sets(batch.column(name), size) for name in ("left", "right"))
-            linked = []
-            for i in range(batch.num_rows):
-                one, two = x[xs[i] : xs[i + 1]], y[ys[i] : ys[i + 1]]
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                linked.append(100 * both >= percent * (len(one) + len(two) - both))
+            linked = [_linked(x[xs[i] : xs[i + 1]], y[ys[i] : ys[i + 1]], percent) for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
@@ -149,12 +156,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right").mapInArrow(apply, "a long, b long")
 
 
-def _apart(buckets: DataFrame, classes: DataFrame, component: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one bucket that lie in different components and have signatures alike.
+def _apart(buckets: DataFrame, classes: DataFrame, texts: DataFrame, component: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) within buckets between what lies in different components so far.
 
-    A bucket is compared in blocks, so its members never meet in one task.
+    A bucket is compared in blocks, so its members never meet in one task, and
+    two members of several buckets are compared in the first of them.
     """
-    least = _least_agreement(similarity)
+    least = _least_agreement(percent / 100)
     placed = buckets.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # A bucket of two has only its leader's pair, which is settled.
@@ -166,19 +174,26 @@ def _apart(buckets: DataFrame, classes: DataFrame, component: DataFrame, similar
 
     def compare(group: pa.Table) -> pa.Table:
         minima = _matrix(group["signature"].combine_chunks(), np.uint32)
+        shingles, bounds = shingle_sets(group["text"].combine_chunks(), size)
         ids, parts, own = (group[name].to_numpy() for name in ("id", "component", "own"))
+        keys, bucket = _bucket_keys(minima), group["bucket"][0].as_py()
         across = group["i"][0] != group["j"][0]
         found = []
         for k in range(len(ids)):
-            near = (minima == minima[k]).sum(axis=1) >= least
-            near &= (ids > ids[k]) & (parts != parts[k])
+            same = minima == minima[k]
+            near = (same.sum(axis=1) >= least) & (ids > ids[k]) & (parts != parts[k])
             if across:
                 near &= own != own[k]
-            found.append(np.column_stack([np.full(near.sum(), ids[k]), ids[near]]))
-        pairs = np.concatenate(found)
+            near = np.flatnonzero(near)
+            first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            for other in near[keys[k, first] == bucket]:
+                if _linked(shingles[bounds[k] : bounds[k + 1]], shingles[bounds[other] : bounds[other + 1]], percent):
+                    found.append((ids[k], ids[other]))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return members.join(classes.select("id", "signature"), "id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    whole = members.join(classes.select("id", "signature"), "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    return whole.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _across(pairs: DataFrame, component: DataFrame) -> DataFrame:
@@ -215,10 +230,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     nearest = led.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_confirmed(nearest, texts, size, percent), "links")
     component = connected_components(links)
-    for later in ("leaders", "others"):
-        pairs = led if later == "leaders" else _apart(buckets.select("bucket", "id"), classes, component, percent / 100)
-        links = stored(links.union(_confirmed(_across(pairs, component), texts, size, percent)), "links")
-        component = connected_components(links)
+    links = stored(links.union(_confirmed(_across(led, component), texts, size, percent)), "links")
+    component = connected_components(links)
+    links = stored(links.union(_apart(buckets.select("bucket", "id"), classes, texts, component, size, percent)), "links")
+    component = connected_components(links)
 
     members = filled.select("doc_id", "content", "n").join(first, ["content", "n"]).select("doc_id", "id")
     named = members.join(component, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
