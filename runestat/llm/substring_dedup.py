@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     null text stays null and has no words; ids must be unique and not null.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = _merged(repeated_spans(own.where("text is not null"), window)).withColumnRenamed("doc_id", "_doc_id")
+    spans = _merged(repeated_spans(own.where("text is not null"), window)).withColumnsRenamed({"doc_id": "_doc_id", "spans": "_spans"})
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def without(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -233,8 +233,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     joined = docs.drop("n_words", "n_removed").join(spans, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
-    changed = joined.withColumn("_new", without("text", "spans"))
-    return changed.withColumns({"text": F.col("_new.text"), "n_words": F.col("_new.n_words"), "n_removed": F.col("_new.n_removed")}).drop("_new", "_doc_id", "spans")
+    changed = joined.withColumn("_new", without("text", "_spans"))
+    return changed.withColumns({"text": F.col("_new.text"), "n_words": F.col("_new.n_words"), "n_removed": F.col("_new.n_removed")}).drop("_new", "_doc_id", "_spans")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
