@@ -10,7 +10,7 @@ UNKNOWN_CATEGORY = "dunno"
 UNKNOWN_LEVEL = -1
 
 # A valid level: optional spaces, an optional sign, ASCII digits, optional spaces.
-LEVEL_PATTERN = "^ *[+-]?[0-9]+ *$"
+LEVEL_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_level(level: Column) -> Column:

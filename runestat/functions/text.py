@@ -51,11 +51,12 @@ def _element_pattern(tag: str, css_class: str) -> str:
     t = re.escape(tag)
     tok = re.escape(css_class)
     ws = "[ \\t\\r\\n\\f]"
+    value = f"(?:\"[^\"]*+\"|'[^']*+'|[^>\"' \\t\\r\\n\\f]++)"
     dq = f'"(?:[^"]*?{ws})?{tok}(?:{ws}[^"]*)?"'
     sq = f"'(?:[^']*?{ws})?{tok}(?:{ws}[^']*)?'"
     return (
-        f"(?s)(?i:<{t})(?:{ws}[^>]*?)?{ws}(?i:class){ws}*={ws}*(?:{dq}|{sq})"
-        f"[^>]*?(>.*?)(?i:</{t}{ws}*>)"
+        f"(?s)(?i:<{t})(?:{ws}++(?!(?i:class){ws}*=)[^=>\"' \\t\\r\\n\\f]++(?:{ws}*+={ws}*+{value})?+)*+"
+        f"{ws}++(?i:class){ws}*={ws}*(?:{dq}|{sq})(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+(>.*?)(?i:</{t}{ws}*>)"
     )
 
 
@@ -69,9 +70,9 @@ def element_inner_html(html_col: Column, tag: str = "p", css_class: str = "power
     Comments and script or style blocks are removed first, so markup-like text
     inside them is never taken for the element.
     """
-    visible = F.regexp_replace(html_col, NON_MARKUP, " ")
+    visible = F.regexp_replace(html_col, NON_MARKUP, "")
     hit = F.regexp_extract(visible, _element_pattern(tag, css_class), 1)
-    return F.substring(F.nullif(hit, F.lit("")), 2, 1 << 30)
+    return F.substr(F.nullif(hit, F.lit("")), F.lit(2))
 
 
 def strip_tags(fragment: Column) -> Column:

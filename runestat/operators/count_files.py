@@ -17,7 +17,7 @@ from runestat.functions.keys import parse_key
 # A well-formed line: two quoted fields and a count, split at the last two
 # commas, each field with at most one leading space.  The second field and the
 # count hold no comma, so the match puts the split at the last two commas.
-GOOD_LINE = "(?s)^ ?'(.*)', ?'([^,]*)', ?([0-9]+)$"
+GOOD_LINE = r"(?s)^ ?'(.*)', ?'([^,]*)', ?([0-9]+)\z"
 
 
 def parse_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:

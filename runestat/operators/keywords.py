@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from runestat.functions.keys import make_key, parse_key, parse_level
 from runestat.functions.text import element_inner_html, split_keywords, split_on_spaces, with_keyword_text
 from runestat.operators.joins import join_small
-from runestat.operators.partitioning import fan_out
 
 TOTAL = "total"
 
@@ -26,7 +25,7 @@ TOTAL = "total"
 
 def record_keyword_text(records: DataFrame, html_col: str = "descriptionRaw") -> DataFrame:
     """(id, keyword_text) for every record, whatever its level."""
-    return with_keyword_text(fan_out(records.select("id", html_col)), html_col).select("id", "keyword_text")
+    return with_keyword_text(records.select("id", html_col), html_col).select("id", "keyword_text")
 
 
 def _classified(records: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def extract_record_keywords(records: DataFrame, html_col: str = "descriptionRaw"
     parsed.  ``keywords`` is the keyword text split at single spaces, in order,
     repeats kept; empty when the record has no keyword block.
     """
-    acc = fan_out(accepted_records(records.withColumnRenamed(html_col, "descriptionRaw")))
+    acc = accepted_records(records.withColumnRenamed(html_col, "descriptionRaw"))
     return with_keyword_text(acc, "descriptionRaw").select(
         "id", "category", "level", split_keywords(F.col("keyword_text")).alias("keywords")
     )
@@ -77,7 +76,7 @@ def reject_rate_by_class(records: DataFrame, html_col: str = "descriptionRaw") -
     bad = parse_level(F.col("level")).isNull()
     no_block = element_inner_html(F.col(html_col)).isNull()
     return (
-        fan_out(records.select("classname", "level", html_col))
+        records.select("classname", "level", html_col)
         .groupBy("classname")
         .agg(
             F.count(F.lit(1)).alias("records"),

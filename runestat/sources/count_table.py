@@ -47,9 +47,9 @@ def write_batch(root: str, batch_id: int, counts: DataFrame) -> None:
 
 def read_counts(spark: SparkSession, root: str, keys: Sequence[str], through: int | None = None) -> DataFrame:
     """Counts after every committed batch (or every batch up to ``through``), summed by ``keys``."""
-    base = versioned.latest_version(spark, _base_root(root))
+    base = versioned.latest_version(spark, _base_root(root), through)
     if base is None:
-        raise FileNotFoundError(f"no committed base under {root}")
+        raise FileNotFoundError(f"no committed base under {root}" + ("" if through is None else f" up to batch {through}"))
     deltas = [b for b in _committed_deltas(spark, root) if b > base and (through is None or b <= through)]
     counts = versioned.read_version(spark, _base_root(root), base)
     if not deltas:

@@ -41,7 +41,7 @@ def write_keyed_lines(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
 # One line of a count file: 'class_level','keyword',n with ' doubled inside
 # fields; readers also accept ', ' between fields.
-COUNT_LINE_PATTERN = "^'((?:[^']|'')*)', ?'((?:[^']|'')*)', ?([0-9]+)$"
+COUNT_LINE_PATTERN = r"^'((?:[^']++|'')*+)', ?'((?:[^']++|'')*+)', ?([0-9]+)\z"
 
 
 def _quote(field: Column) -> Column:
@@ -69,17 +69,19 @@ def read_count_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a count file written by :func:`write_count_file`.
 
     Returns (class_level, keyword, n) with doubled quotes undone; the empty
-    keyword reads as ``''``.  Lines that do not parse are dropped; use
+    keyword reads as ``''``.  A line that does not parse raises an error; use
     :func:`runestat.operators.count_files.parse_count_lines` for files written by
     other tools.
     """
-    raw = spark.read.text(path)
+    # Only a line feed ends a line, so a carriage return inside a field survives.
     pat = COUNT_LINE_PATTERN
+    checked = F.when(F.col("value").rlike(pat), F.col("value")).otherwise(F.raise_error(F.concat(F.lit("not a count line: "), "value")))
+    raw = spark.read.text(path, lineSep="\n").select(checked.alias("value"))
 
     def unq(c: Column) -> Column:
         return F.replace(c, F.lit("''"), F.lit("'"))
 
-    return raw.where(F.col("value").rlike(pat)).select(
+    return raw.select(
         unq(F.regexp_extract("value", pat, 1)).alias("class_level"),
         unq(F.regexp_extract("value", pat, 2)).alias("keyword"),
         F.regexp_extract("value", pat, 3).cast("bigint").alias("n"),

@@ -46,9 +46,9 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, update_rows: Data
 
 
 def _pending(spark: SparkSession, root: str, through: int | None = None) -> tuple[int, list[int]]:
-    base = versioned.latest_version(spark, _base_root(root))
+    base = versioned.latest_version(spark, _base_root(root), through)
     if base is None:
-        raise FileNotFoundError(f"no committed base under {root}")
+        raise FileNotFoundError(f"no committed base under {root}" + ("" if through is None else f" up to batch {through}"))
     deltas = [b for b in _committed_deltas(spark, root) if b > base and (through is None or b <= through)]
     return base, deltas
 

@@ -46,8 +46,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
+def latest_version(spark: SparkSession, root: str, through: int | None = None) -> int | None:
+    """The newest version, of those up to ``through`` if given; null when there is none."""
+    versions = [v for v in committed_versions(spark, root) if through is None or v <= through]
     return versions[-1] if versions else None
 
 

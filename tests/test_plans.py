@@ -29,7 +29,7 @@ def test_keyword_text_is_code_generated(spark, sf001):
     df = keywords.record_keyword_text(files.read_table(spark, sf001, "records"))
     df.collect()
     final = plan_of(df)
-    assert "isFinalPlan=true" in final
+    assert "Exchange" not in final
     project_lines = [line for line in final.splitlines() if "Project" in line and "regexp_extract" in line]
     assert project_lines and all("*(" in line for line in project_lines)
 
@@ -84,13 +84,3 @@ def test_merge_falls_back_to_a_shuffled_join_beyond_the_bound(spark, sf001, monk
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
     assert_same_rows(rows, broadcast_rows)
-
-
-def test_fan_out_only_spreads_inputs_with_few_splits(spark):
-    from runestat.operators.partitioning import fan_out
-
-    target = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, 1, 1)
-    many = spark.range(0, 1000, 1, target + 2)
-    assert fan_out(few).rdd.getNumPartitions() == target
-    assert fan_out(many) is many
