@@ -160,15 +160,22 @@ def _apart(buckets: DataFrame, classes: DataFrame, texts: DataFrame, component:
     """Confirmed links (a, b) within buckets between what lies in different components so far.
 
     A bucket is compared in blocks, so its members never meet in one task, and
-    two members of several buckets are compared in the first of them.
+    two members of several buckets are compared in the first of them.  The
+    largest component of a big bucket has blocks of its own, which meet those of
+    the other members but not each other.
     """
     least = _least_agreement(percent / 100)
     placed = buckets.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component")).alias("top"))
     # A bucket of two has only its leader's pair, which is settled.
-    mixed = mixed.where("n > 2 and low < high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    mixed = mixed.where("n > 2 and parts > 1").withColumn("top", F.when(F.col("n") > BLOCK, F.col("top")))
+    joined = F.coalesce("top.n", F.lit(0))
+    mixed = mixed.select("bucket", F.col("top.component").alias("main"), F.ceil((F.col("n") - joined) / BLOCK).alias("open"), F.ceil(joined / BLOCK).alias("settled"))
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    own = F.when(in_main, F.col("open") + F.pmod(F.xxhash64("id"), "settled")).otherwise(F.pmod(F.xxhash64("id"), "open"))
+    met = F.col("open") + F.when(in_main, 0).otherwise(F.col("settled"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), met - 1))
     members = placed.join(mixed, "bucket").withColumn("own", own).withColumn("other", other)
     members = members.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "own")
 

@@ -40,19 +40,40 @@ def _words(text: str | None, lower: bool = False) -> list[bytes]:
     return (data.lower() if lower else data).split()
 
 
-def test_components_match_all_pairs(docs, texts):
+def _components(texts: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, bool]]:
+    """Shingle count, component and whether it is kept, for every text, by comparing all pairs."""
     sets = {}
     for i, text in texts:
         w = _words(text, lower=True)
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     name = {i: i for i in sets}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    name[i] = min(name[i], name[j])
+        for i, j in links:
+            name[i] = min(name[i], name[j])
+    return {i: (len(sets[i]), name[i], name[i] == i) for i in sets}
+
+
+def test_components_match_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), name[i], name[i] == i) for i in sets}
+    assert got == _components(texts)
+
+
+@pytest.mark.parametrize("block", [256, 3])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(999)}" for _ in range(120)]
+    made = []
+    for i in range(60):
+        copy = list(base)
+        for _ in range(rng.choice([1, 2, 2, 3])):
+            copy[rng.randrange(40, 80)] = f"v{rng.randrange(9)}"
+        made.append((i, " ".join(copy)))
+    want = _components(made)
+    assert 1 < len({component for _, component, _ in want.values()}) < len(made)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
 
 
 @pytest.mark.parametrize("crowd", [20_000, 1])
