@@ -34,13 +34,12 @@ def _row_bytes(df: DataFrame) -> Column:
 def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    The bounds default to the module's limits, read at call time.  Reads at
-    most ``max_rows + 1`` rows to decide.
+    The bounds default to the module's limits, read at call time.  Rows and
+    bytes are summed where the rows are, so only sums move.
     """
     max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
-    probe = df.limit(max_rows + 1)
-    row = probe.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("b")).first()
     return row["n"] <= max_rows and row["b"] <= max_bytes
 
 
