@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runestat.functions.keys import UNKNOWN_LEVEL
 from runestat.operators.joins import join_small
 from runestat.operators.keywords import TOTAL
 
@@ -187,6 +188,26 @@ def keyword_rates(counts: DataFrame, total_label: str = TOTAL) -> DataFrame:
     )
 
 
+def keyword_level_trend(counts: DataFrame, total_label: str = TOTAL) -> DataFrame:
+    """(category, keyword, levels, slope): how a keyword's rate per record changes with the level.
+
+    The slope is that of the least-squares line through the rates at all levels
+    at which the category has records; a keyword's rate is 0 where it is absent.
+    It is null when there is one level only, and 0 when it is below 1e-12 in size.
+    """
+    sums = counts.where(F.col("level") != UNKNOWN_LEVEL).groupBy("category", "level", "keyword").agg(F.sum("n").alias("n"))
+    totals = sums.where((F.col("keyword") == total_label) & (F.col("n") > 0)).select("category", "level", F.col("n").alias("total_n"))
+    spans = totals.groupBy("category").agg(
+        F.count(F.lit(1)).alias("levels"), F.avg("level").alias("middle"), (F.var_pop("level") * F.count(F.lit(1))).alias("spread")
+    )
+    rates = sums.where(F.col("keyword") != total_label).join(totals.join(spans, "category"), ["category", "level"])
+    # Absent levels have rate 0 and add nothing to the sum.
+    part = F.try_divide((F.col("level") - F.col("middle")) * F.col("n") / F.col("total_n"), F.col("spread"))
+    trend = rates.groupBy("category", "keyword", "levels").agg(F.sum("n").alias("n"), F.sum(part).alias("slope")).where("n > 0")
+    slope = F.when(F.abs("slope") < 1e-12, F.lit(0.0)).otherwise(F.col("slope"))
+    return trend.select("category", "keyword", "levels", slope.alias("slope"))
+
+
 def keywords_per_record(counts: DataFrame, total_label: str = TOTAL) -> DataFrame:
     """(category, records, keywords, per_record): real keywords per counted record."""
     is_total = F.col("keyword") == total_label

@@ -148,6 +148,11 @@ def keyword_rates_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.keyword_rates(_counts(spark, data_dir))
 
 
+def keyword_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope of every keyword's rate per record across its category's levels."""
+    return reports.keyword_level_trend(_counts(spark, data_dir))
+
+
 def keywords_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average number of real keywords per record, per category."""
     return reports.keywords_per_record(_counts(spark, data_dir))

@@ -23,6 +23,7 @@ COUNT_SCHEMA = "category string, level int, keyword string, n bigint"
         (keyword_jobs.family_keyword_totals, "family_keyword_totals"),
         (keyword_jobs.top_keywords_per_category, "top_five_keywords"),
         (keyword_jobs.keyword_rates_all, "keyword_rates"),
+        (keyword_jobs.keyword_level_trend, "keyword_level_trend"),
         (keyword_jobs.keywords_per_record, "keywords_per_record"),
     ],
 )
@@ -94,3 +95,11 @@ def test_excluded_levels_keep_null_and_minus_one(spark):
 def test_shares_add_up_to_100(spark, odd):
     rows = keyword_jobs.keyword_mix(spark, odd).groupBy("category").sum("share_pct").collect()
     assert rows and all(abs(r[1] - 100.0) < 1e-9 for r in rows)
+
+
+def test_trend_counts_absent_levels_as_zero(spark):
+    rows = [("A", level, "total", 10) for level in (1, 2, 3)] + [("A", 3, "fire", 3), ("A", -1, "fire", 9), ("A", 9, "fire", 9)]
+    rows += [("B", 4, "total", 2), ("B", 4, "", 1), ("B", 5, "total", 0), ("C", 1, "fire", 1)]
+    counts = spark.createDataFrame(rows, "category string, level int, keyword string, n long")
+    got = {(r.category, r.keyword): (r.levels, r.slope) for r in reports.keyword_level_trend(counts).collect()}
+    assert got == {("A", "fire"): (3, pytest.approx(0.15)), ("B", ""): (1, None)}
