@@ -156,51 +156,72 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right").mapInArrow(apply, "a long, b long")
 
 
+def _in_blocks(inside: DataFrame) -> DataFrame:
+    """Members of buckets (bucket, main, id, component) dealt to blocks (i, j) in which they meet.
+
+    Members outside their bucket's main component meet in the bucket.  They meet
+    those of the main component only once, not in every bucket they share: such
+    rows have a null bucket, all others a null main.
+    """
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.ceil(F.col(n) / BLOCK))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / BLOCK) - 1))
+
+    apart = inside.where(~in_main)
+    sizes = apart.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    own = apart.join(sizes, "bucket").withColumn("own", block("n")).withColumn("other", each(F.col("n")))
+    own = own.select("bucket", F.lit(None).cast("long").alias("main"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "own")
+
+    met = inside.where("main is not null").select("main", "id", "component").distinct()
+    sizes = met.groupBy("main").agg(F.count_if(in_main).alias("hosts"), F.count_if(~in_main).alias("guests"))
+    met = met.join(sizes, "main").withColumn("own", F.when(in_main, block("hosts")).otherwise(block("guests")))
+    met = met.withColumn("other", each(F.when(in_main, F.col("guests")).otherwise(F.col("hosts"))))
+    i, j = F.when(in_main, F.col("other")).otherwise(F.col("own")), F.when(in_main, F.col("own")).otherwise(F.col("other"))
+    return own.union(met.select(F.lit(None).cast("long").alias("bucket"), "main", i.alias("i"), j.alias("j"), "id", "component", "own"))
+
+
 def _apart(buckets: DataFrame, classes: DataFrame, texts: DataFrame, component: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) within buckets between what lies in different components so far.
 
     A bucket is compared in blocks, so its members never meet in one task, and
-    two members of several buckets are compared in the first of them.  The
-    largest component of a big bucket has blocks of its own, which meet those of
-    the other members but not each other.
+    two members of several buckets are compared in the first of them.  In a
+    bucket of more than a block, the largest component is the main one.
     """
     least = _least_agreement(percent / 100)
     placed = buckets.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component")).alias("top"))
     # A bucket of two has only its leader's pair, which is settled.
-    mixed = mixed.where("n > 2 and parts > 1").withColumn("top", F.when(F.col("n") > BLOCK, F.col("top")))
-    joined = F.coalesce("top.n", F.lit(0))
-    mixed = mixed.select("bucket", F.col("top.component").alias("main"), F.ceil((F.col("n") - joined) / BLOCK).alias("open"), F.ceil(joined / BLOCK).alias("settled"))
-    in_main = F.col("component").eqNullSafe(F.col("main"))
-    own = F.when(in_main, F.col("open") + F.pmod(F.xxhash64("id"), "settled")).otherwise(F.pmod(F.xxhash64("id"), "open"))
-    met = F.col("open") + F.when(in_main, 0).otherwise(F.col("settled"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), met - 1))
-    members = placed.join(mixed, "bucket").withColumn("own", own).withColumn("other", other)
-    members = members.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "own")
+    mixed = mixed.where("n > 2 and parts > 1").select("bucket", F.when(F.col("n") > BLOCK, F.col("top.component")).alias("main"))
+    members = _in_blocks(stored(placed.join(mixed, "bucket"), "mixed_buckets"))
 
     def compare(group: pa.Table) -> pa.Table:
         minima = _matrix(group["signature"].combine_chunks(), np.uint32)
         shingles, bounds = shingle_sets(group["text"].combine_chunks(), size)
         ids, parts, own = (group[name].to_numpy() for name in ("id", "component", "own"))
-        keys, bucket = _bucket_keys(minima), group["bucket"][0].as_py()
+        keys, bucket, main = _bucket_keys(minima), group["bucket"][0].as_py(), group["main"][0].as_py()
         across = group["i"][0] != group["j"][0]
         found = []
-        for k in range(len(ids)):
+        for k in range(len(ids)) if main is None else np.flatnonzero(parts != main):
             same = minima == minima[k]
-            near = (same.sum(axis=1) >= least) & (ids > ids[k]) & (parts != parts[k])
-            if across:
-                near &= own != own[k]
-            near = np.flatnonzero(near)
-            first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-            for other in near[keys[k, first] == bucket]:
+            near = same.sum(axis=1) >= least
+            if main is None:
+                near &= (ids > ids[k]) & (parts != parts[k])
+                if across:
+                    near &= own != own[k]
+                near = np.flatnonzero(near)
+                first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+                near = near[keys[k, first] == bucket]
+            else:
+                near = np.flatnonzero(near & (parts == main))
+            for other in near:
                 if _linked(shingles[bounds[k] : bounds[k + 1]], shingles[bounds[other] : bounds[other + 1]], percent):
                     found.append((ids[k], ids[other]))
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     whole = members.join(classes.select("id", "signature"), "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
-    return whole.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+    return whole.groupBy("bucket", "main", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _across(pairs: DataFrame, component: DataFrame) -> DataFrame:
