@@ -1,8 +1,9 @@
 """Training, tuning, evaluating, saving and applying the passenger classifier.
 
-The model lives under the shared work folder, one per input folder, so the
-scoring jobs can load what the training job saved.  A scoring job trains the
-model first when none has been saved yet.
+Models live under the shared work folder, apart for each state of the input
+files, so the scoring jobs can load what the training job saved.  Each training
+run adds a version that counts once all its stages are written.  A scoring job
+trains the model first when no complete one has been saved for its input.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from runestat import workspace
 from runestat.operators import classifier, roc, splits
 from runestat.plans.passenger_jobs import passengers
-from runestat.sources import files
+from runestat.sources import files, versioned
 
 ID = classifier.ID
 LABEL = classifier.LABEL
@@ -24,12 +25,24 @@ LABEL = classifier.LABEL
 
 # Bumped whenever the pipeline's stages change, so a model saved with another
 # layout is never loaded by the scoring jobs.
-MODEL_LAYOUT = "v2"
+MODEL_LAYOUT = "v3"
+
+
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder of the classifiers trained on the present files of ``data_dir``."""
+    state = files.fingerprint(files.read_table(spark, data_dir, "passengers"))
+    return workspace.stable_dir(spark, f"models/classifier-{MODEL_LAYOUT}", f"{data_dir.rstrip('/')}#{state}")
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Shared folder of the saved classifier for ``data_dir``."""
-    return workspace.stable_dir(spark, f"models/classifier-{MODEL_LAYOUT}", data_dir)
+    """Folder of the newest complete classifier for ``data_dir``, trained first when there is none."""
+    root = models_root(spark, data_dir)
+    version = versioned.latest_version(spark, root)
+    if version is None:
+        train, validation = _sides(spark, data_dir)
+        train_and_save(train, validation, root, roc_path(spark, data_dir))
+        version = versioned.latest_version(spark, root)
+    return versioned.version_path(root, version)
 
 
 def roc_path(spark: SparkSession, data_dir: str) -> str:
@@ -47,11 +60,11 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return splits.training_side(rows, ID), splits.validation_side(rows, ID)
 
 
-def train_and_save(train: DataFrame, validation: DataFrame, model_dir: str, roc_dir: str) -> dict:
-    """Profile, cross-validate, evaluate and save; returns the summary values.
+def train_and_save(train: DataFrame, validation: DataFrame, root: str, roc_dir: str) -> dict:
+    """Profile, cross-validate, evaluate and save as a new version under ``root``; returns the summary values.
 
     The training rows are persisted for the fold fits of the grid search and
-    the final refit.
+    the final refit, and the validation scores for the AUC, the curve and the count.
     """
     train = train.withColumn("fold", splits.fold(F.col(ID))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -67,13 +80,17 @@ def train_and_save(train: DataFrame, validation: DataFrame, model_dir: str, roc_
         train_auc = roc.roc_auc(train_scores, "p1", LABEL).first().auc
     finally:
         train.unpersist()
-    val_scores = classifier.scores(best, validation)
-    validation_auc = roc.roc_auc(val_scores, "p1", LABEL).first().auc
-    files.write_csv_with_header(roc.roc_curve(val_scores, "p1", LABEL), roc_dir, single_file=True)
-    best.write().overwrite().save(model_dir)
+    val_scores = classifier.scores(best, validation).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        validation_rows = val_scores.count()
+        validation_auc = roc.roc_auc(val_scores, "p1", LABEL).first().auc
+        files.write_csv_with_header(roc.roc_curve(val_scores, "p1", LABEL), roc_dir, single_file=True)
+    finally:
+        val_scores.unpersist()
+    versioned.add_version(train.sparkSession, root, best.save)
     return {
         "train_rows": profile["rows"],
-        "validation_rows": validation.count(),
+        "validation_rows": validation_rows,
         "fare_missing": profile["fare_missing"],
         "embarked_non_null": profile["embarked"],
         "reg_param": float(lr.getRegParam()),
@@ -93,26 +110,23 @@ SUMMARY_SCHEMA = (
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune, evaluate and save the classifier; one summary row."""
     train, validation = _sides(spark, data_dir)
-    s = train_and_save(train, validation, model_path(spark, data_dir), roc_path(spark, data_dir))
+    s = train_and_save(train, validation, models_root(spark, data_dir), roc_path(spark, data_dir))
     cols = ["train_rows", "validation_rows", "fare_missing", "reg_param", "elastic_net_param", "train_auc", "validation_auc"]
     return spark.createDataFrame([tuple(s[c] for c in cols)], SUMMARY_SCHEMA)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier for ``data_dir``, trained first when there is none."""
-    path = model_path(spark, data_dir)
-    if not workspace.exists(spark, f"{path}/metadata/_SUCCESS"):
-        train, validation = _sides(spark, data_dir)
-        train_and_save(train, validation, path, roc_path(spark, data_dir))
-    return PipelineModel.load(path)
+    return PipelineModel.load(model_path(spark, data_dir))
 
 
 def score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted class of every unlabeled passenger, also written as CSV with a header."""
+    """Predicted class of every unlabeled passenger, written as CSV with a header and read back."""
     model = saved_model(spark, data_dir)
     preds = classifier.predictions(model, files.read_table(spark, data_dir, "passengers_unlabeled"))
-    files.write_csv_with_header(preds, predictions_path(spark, data_dir))
-    return preds
+    path = predictions_path(spark, data_dir)
+    files.write_csv_with_header(preds, path)
+    return spark.read.schema(preds.schema).csv(path, header=True)
 
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,28 +15,28 @@ from pyspark.sql import functions as F
 from runestat import workspace
 from runestat.operators import keywords, updates
 from runestat.functions.text import with_keyword_text
-from runestat.operators.joins import fits_broadcast, join_small
+from runestat.operators.joins import join_small
 from runestat.sources import count_table, files, state_table
 
 
 COUNT_KEYS = ["category", "level", "keyword"]
 
 
-def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, batch_id: int, batch: DataFrame) -> None:
+def refresh_counts(spark: SparkSession, state_root: str, counts_root: str, batch_id: int) -> None:
     """Store the count changes that batch ``batch_id`` made to the records state.
 
     The counts of the batch's ids as they were before the batch are
     subtracted from their counts after it; only those ids are parsed again,
-    never the whole table.  The changes go to the counts table as the batch's
+    never the whole table, and the stored state is merged once, for their
+    rows before the batch.  The changes go to the counts table as the batch's
     delta, so reading the table after batch ``b`` gives a full recount of the
     records after batch ``b``.
     """
+    winners = state_table.read_batch(spark, state_root, batch_id).where(F.col("id").isNotNull())
     before = state_table.read_state(spark, state_root, through=batch_id - 1)
-    after = state_table.read_state(spark, state_root, through=batch_id)
-    ids = batch.select("id").distinct()
-    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-    old = _counts_of(before.join(ids, "id", "left_semi"))
-    new = _counts_of(after.join(ids, "id", "left_semi"))
+    before = workspace.checkpointed(join_small(before, winners.select("id"), "id", "left_semi"))
+    old = _counts_of(before)
+    new = _counts_of(updates.merge_winners(before, winners))
     change = (
         new.unionByName(old.withColumn("n", -F.col("n")))
         .groupBy(*COUNT_KEYS)
@@ -71,7 +71,7 @@ def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFram
     state_table.init(spark, root, updates.initial_state(records))
     count_table.init(spark, counts_root, _counts_of(state_table.read_state(spark, root, through=0)))
     state_table.write_batch(spark, root, 1, batch)
-    refresh_counts(spark, root, counts_root, 1, batch)
+    refresh_counts(spark, root, counts_root, 1)
     return count_table.read_counts(spark, counts_root, COUNT_KEYS)
 
 

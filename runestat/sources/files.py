@@ -88,6 +88,12 @@ def read_count_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint(df: DataFrame) -> int:
+    """A number that changes when the files ``df`` reads are replaced, added to or removed."""
+    parts = df.select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return parts.agg(F.coalesce(F.bit_xor(F.xxhash64(*parts.columns)), F.lit(0))).first()[0]
+
+
 # ---------------------------------------------------------------- CSV and HTML
 
 

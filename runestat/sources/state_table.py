@@ -45,6 +45,11 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, update_rows: Data
     updates.winning_updates(update_rows).write.mode("overwrite").parquet(_delta_path(root, batch_id))
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The winning rows stored for batch ``batch_id``, one per id."""
+    return spark.read.parquet(_delta_path(root, batch_id))
+
+
 def _pending(spark: SparkSession, root: str, through: int | None = None) -> tuple[int, list[int]]:
     base = versioned.latest_version(spark, _base_root(root), through)
     if base is None:

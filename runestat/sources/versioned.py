@@ -14,6 +14,7 @@ works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,18 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def add_version(spark: SparkSession, root: str, save: Callable[[str], None]) -> None:
+    """Have ``save`` write a folder under a number that no earlier attempt took, then mark it complete.
+
+    For what isn't written by one Spark job, such as a fitted pipeline.
+    """
+    fs, hroot, jvm = filesystem(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    path = version_path(root, max((int(m[1]) for m in map(_VERSION.match, names) if m), default=-1) + 1)
+    save(path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 

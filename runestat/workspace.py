@@ -57,10 +57,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def stable_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
     """A folder path under the work root that is the same for every run on ``data_dir``."""
     return f"{work_root(spark)}/{purpose}/{dataset_key(data_dir)}"
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

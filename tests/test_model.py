@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runestat.operators import classifier, splits
 from runestat.plans import model_jobs, passenger_jobs
-from runestat.sources import files
+from runestat.sources import files, versioned
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,25 @@ def test_saved_model_scores_the_same_after_loading(spark, sf001, trained):
     assert {r.PassengerId: r.Survived for r in written.collect()} == a
 
 
+def test_a_model_cut_short_is_passed_over(spark, sf001, trained):
+    complete = model_jobs.model_path(spark, sf001)
+    root = model_jobs.models_root(spark, sf001)
+    unfinished = versioned.version_path(root, 1 + versioned.latest_version(spark, root))
+    PipelineModel.load(complete).stages[0].save(f"{unfinished}/stages/0")
+    assert model_jobs.model_path(spark, sf001) == complete
+    versioned.add_version(spark, root, PipelineModel.load(complete).save)
+    assert model_jobs.model_path(spark, sf001) > unfinished
+
+
+def test_fingerprint_follows_the_files(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    first = files.fingerprint(spark.read.parquet(path))
+    assert files.fingerprint(spark.read.parquet(path)) == first
+    spark.range(5).write.mode("append").parquet(path)
+    assert files.fingerprint(spark.read.parquet(path)) != first
+
+
 def test_unseen_port_goes_to_the_null_bucket(spark, sf001, trained):
     loaded = PipelineModel.load(model_jobs.model_path(spark, sf001))
     row = files.read_table(spark, sf001, "passengers").limit(1)

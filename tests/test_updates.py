@@ -205,9 +205,11 @@ def test_counts_follow_several_batches(spark, odd, tmp_path):
     for b, k in enumerate([1, 2, 0], start=1):
         batch = ups.where(F.col("_k") == k).drop("_k")
         state_table.write_batch(spark, root, b, batch)
-        update_jobs.refresh_counts(spark, root, counts_root, b, batch)
+        update_jobs.refresh_counts(spark, root, counts_root, b)
         if b == 2:
             count_table.compact(spark, counts_root, update_jobs.COUNT_KEYS, 2)
+    state_table.compact(spark, root, 3)
+    update_jobs.refresh_counts(spark, root, counts_root, 3)  # replayed after the state was compacted
     final = updates.current_records(state_table.read_state(spark, root))
     assert_same_rows(
         count_table.read_counts(spark, counts_root, update_jobs.COUNT_KEYS),
