@@ -172,6 +172,16 @@ def test_language_model_sums_to_one_and_counts_exactly(spark, docs, texts):
     assert {r.doc_id: r.n_tokens for r in out} == {i: len(_words(t)) + 1 for i, t in texts}
 
 
+def test_rare_words_are_contexts_too(docs, monkeypatch):
+    own = docs.selectExpr("doc_id", "text", "doc_id % 5 > 0 train")
+    found = []
+    for frequent in (1 << 17, 20, 1):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        model = language_model.fit(own.where("train"), 3)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(own, model, 4).collect()})
+    assert found[1] == pytest.approx(found[0], rel=1e-5) and found[2] == pytest.approx(found[0], rel=1e-5)
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     labels = spark.createDataFrame([], "doc_id long, quality int")
