@@ -53,3 +53,28 @@ def test_licenses_hold_for_the_folders_below(spark):
         "LICENSE": ("Apache-2.0", "LICENSE"), "a/LICENSE.txt": ("MIT", "a/LICENSE.txt"), "a/b/x.py": ("MIT", "a"),
         "c/y.py": ("GPL-3.0", "c/y.py"), "c/z.py": ("Apache-2.0", ""), "c/w.py": ("Apache-2.0", ""),
     }
+
+
+def test_whole_texts_and_headers_name_their_licence(spark):
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in licenses.TEXTS_DIR.glob("*.txt")}
+    # The copyright holders are made up.
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Writer\nAll rights reserved.\n\n{text}", name) for name, text in texts.items()]
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    for kind, version, name in (("General Public License", 3, "GPL-3.0"), ("General Public License", 2, "GPL-2.0"), ("Lesser General Public License", 2.1, "LGPL-2.1")):
+        header = f"Sorts numbers.\n\nCopyright (C) 2020  A. Writer\n\n{gnu.format(kind, version)}"
+        rows.append((f"src/{name}.py", "#!/bin/python\n" + "\n".join(f"# {line}" for line in header.split("\n")) + "\nprint(1)", name))
+        rows.append((f"src/{name}.c", f"/*\n * " + header.replace("\n", "\n * ") + "\n */\nint x;", name))
+    rows.append(("src/bsd.c", f"/* Copyright 2020 A. Writer. All rights reserved.\n\n{texts['BSD-3-Clause']} */\nint x;", "BSD-3-Clause"))
+    for given, name in (("MIT", "MIT"), ("GPL-2.0-or-later", "GPL-2.0"), ("Apache-2.0 OR MIT", "Apache-2.0 OR MIT"), ("BSD-3-Clause", "BSD-3-Clause")):
+        rows.append((f"spdx/{given}.js", f"// SPDX-License-Identifier: {given}\nlet x;", name))
+    rows.append(("own.txt", "All rights reserved.", "Proprietary"))
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame([row[:2] for row in rows], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in rows}
