@@ -1,13 +1,15 @@
 """Line deduplication by pairwise alignment of overlapping documents.
 
-Every line of a document that also stands in an earlier one points to the first
-document that holds it, so even a line of a third of all documents makes only
-as many pairs as it has holders, and no line has to be left out for being
-common.  Two documents paired in this way are aligned as patience diff does it:
-of the lines they share, the longest series in the same order in both is the
-alignment, and its lines are deleted from the later document.  Lines that
-repeat within a document are numbered, the second matching the second, so each
-is unique where it is compared.
+A document whose whole series of lines stands in an earlier one goes entirely.
+Any other is paired with the first document that holds each of its lines, and
+each of its runs of 2, 4, 8 and more neighbouring lines.  So even a line of a
+third of all documents makes only as many pairs as it has holders, no line has
+to be left out for being common, and later documents that share a passage meet
+although its single lines stood elsewhere before.  Two paired documents are
+aligned as patience diff does it: of all lines they share, the longest series in
+the same order in both is the alignment, and its lines are deleted from the
+later document.  Lines that repeat within a document are numbered, the second
+matching the second, so each is unique where it is compared.
 """
 
 from __future__ import annotations
@@ -16,33 +18,56 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runestat.llm.words import slices
+from runestat.llm.storage import stored
+from runestat.llm.words import BASE, mix, slices
 from runestat.sources import files
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    """(line, doc_id, at): a hash of each non-blank line and its number among its equals, and where it stands."""
+def _run_keys(lines: np.ndarray) -> list[np.ndarray]:
+    """Hashes of all runs of 2, 4, 8 and more neighbouring lines."""
+    found, size = [], 1
+    while len(lines) > size:
+        lines = mix(lines[:-size] * np.uint64(BASE) + lines[size:])
+        found.append(lines)
+        size *= 2
+    return found
+
+
+def _line_series(docs: DataFrame) -> DataFrame:
+    """(doc_id, whole, lines, places, runs) of each document with lines that aren't blank.
+
+    ``lines`` has a hash of each line and its number among its equals, ``places``
+    where it stands, and ``whole`` and ``runs`` hashes of all lines and of runs.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            keys, ids, places = [], [], []
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 seen: Counter[str] = Counter()
+                lines, plain, places = [], [], []
                 for at, line in enumerate((text or "").split("\n")):
                     if line := line.strip():
                         seen[line] += 1
-                        keys.append(xxhash.xxh3_64_intdigest(line, seen[line]) - (1 << 63))
-                        ids.append(doc_id)
+                        lines.append(xxhash.xxh3_64_intdigest(line, seen[line]) - (1 << 63))
+                        plain.append(xxhash.xxh3_64_intdigest(line))
                         places.append(at)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.int32())], ["line", "doc_id", "at"])
+                if lines:
+                    series = np.array(plain, np.uint64)
+                    runs = np.concatenate([np.zeros(0, np.uint64), *_run_keys(series)]).view(np.int64)
+                    rows.append((doc_id, xxhash.xxh3_128_digest(series.tobytes()), lines, places, np.unique(runs)))
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "whole", "lines", "places", "runs"])
 
-    return docs.mapInArrow(apply, "line long, doc_id long, at int")
+    return docs.mapInArrow(apply, "doc_id long, whole binary, lines array<long>, places array<int>, runs array<long>")
 
 
 def longest_series(places: list[int]) -> list[int]:
@@ -64,20 +89,28 @@ def longest_series(places: list[int]) -> list[int]:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, repeated): numbers of the lines, from 0, that align with an earlier document's."""
-    lines = _numbered_lines(docs.where(F.col("doc_id").isNotNull()))
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = lines.join(first.select("line", "first"), "line").where(F.col("doc_id") > F.col("first.doc_id"))
-    pairs = shared.groupBy("doc_id", F.col("first.doc_id").alias("earlier")).agg(F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("there")))).alias("common"))
+    series = stored(_line_series(docs.where(F.col("doc_id").isNotNull())), "lines")
+    # A copy holds nothing first, so only the first of equal documents is compared with others.
+    kept = stored(series.groupBy("whole").agg(F.min(F.struct("doc_id", "lines", "places", "runs")).alias("first")).select("first.*"), "lines")
+    copies = series.join(kept, "doc_id", "left_anti").select("doc_id", F.col("places").alias("repeated"))
+
+    keys = kept.select("doc_id", F.explode(F.concat("lines", "runs")).alias("key"))
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(first, "key").where("doc_id > earlier").select("doc_id", "earlier").distinct()
+    there = kept.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"), F.col("places").alias("earlier_places"))
+    both = pairs.join(there, "earlier").join(kept.drop("runs"), "doc_id")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for common in batch.column("common").to_pylist():
-                found.append([common[i]["at"] for i in longest_series([c["there"] for c in common])])
+            for lines, places, earlier_lines, earlier_places in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
+                there = dict(zip(earlier_lines, earlier_places))
+                common = [(at, there[line]) for line, at in zip(lines, places) if line in there]
+                found.append([common[i][0] for i in longest_series([place for _, place in common])])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "repeated"])
 
-    aligned = pairs.select("doc_id", "common").mapInArrow(align, "doc_id long, repeated array<int>")
-    return aligned.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
+    aligned = both.select("doc_id", "lines", "places", "earlier_lines", "earlier_places").mapInArrow(align, "doc_id long, repeated array<int>")
+    return aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated")).union(copies)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

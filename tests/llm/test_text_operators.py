@@ -104,6 +104,13 @@ def test_aligned_lines_go_from_the_later_text(spark):
     assert got[3][2] == 1 and got[5] == (None, 0, 0) and got[6] == ("", 0, 0) and got[7][2] == 0 and got[None][0] == "a"
 
 
+def test_later_texts_are_aligned_with_each_other(spark):
+    made = ["a\nb\nc\nd", "d\nc\nb\na", "d\nc\nb\na", "x\nd\nc\nb\na\ny"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.dedup_lines(docs).collect()}
+    assert got[0] == (made[0], 0) and got[1][1] == 1 and got[2] == ("", 4) and got[3] == ("x\ny", 4)
+
+
 def test_encoding_round_trip(docs, texts):
     model = pieces.read_model()
     out = pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()
