@@ -75,11 +75,15 @@ def element_inner_html(html_col: Column, tag: str = "p", css_class: str = "power
     return F.substr(F.nullif(hit, F.lit("")), F.lit(2))
 
 
+# The rest of a tag after its name; a ``>`` within a quoted attribute value doesn't end it.
+TAG_REST = "(?:[^>=]++|=\\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>"
+
+
 def strip_tags(fragment: Column) -> Column:
     """Replace ``<br>`` tags by a space and delete all other tags and comments."""
-    with_breaks = F.regexp_replace(fragment, "(?i)<br\\b[^>]*>", " ")
-    no_comments = F.regexp_replace(with_breaks, "(?s)<!--.*?-->", "")
-    return F.regexp_replace(no_comments, "</?[A-Za-z][^>]*>", "")
+    no_comments = F.regexp_replace(fragment, "(?s)<!--.*?-->", "")
+    with_breaks = F.regexp_replace(no_comments, f"(?i)<br\\b{TAG_REST}", " ")
+    return F.regexp_replace(with_breaks, f"</?[A-Za-z]{TAG_REST}", "")
 
 
 def _make_unescape_udf():
@@ -125,7 +129,7 @@ def normalize_keywords(text: Column) -> Column:
     lowered = F.lower(text)
     no_commas = F.translate(lowered, ",", "")
     single = F.regexp_replace(no_commas, WHITESPACE_CLASS + "+", " ")
-    return F.regexp_replace(single, "^ | $", "")
+    return F.regexp_replace(single, "^ | \\z", "")
 
 
 def keyword_block(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:

@@ -15,18 +15,18 @@ part, so nothing about the held-out rows leaks into training.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     Imputer,
     ImputerModel,
     OneHotEncoder,
+    SQLTransformer,
     StandardScaler,
     StandardScalerModel,
     StringIndexer,
@@ -36,11 +36,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runestat.operators import roc
+from runestat.operators.group_imputer import GroupMeanImputer
+
 LABEL = "Survived"
 ID = "PassengerId"
 NUMERIC = ["Age", "Parch", "SibSp", "Fare"]
 IMPUTED = ["Age", "Fare"]
 FEATURE_WIDTH = 14
+TITLE_PATTERN = "^[^,]*,([^.]*)[.]"
+# What the stages take; files without types may be read with others.
+COLUMN_TYPES = {
+    ID: "bigint", "Pclass": "int", "Name": "string", "Sex": "string", "Age": "double",
+    "SibSp": "int", "Parch": "int", "Fare": "double", "Embarked": "string",
+}
 REG_PARAMS = (0.0, 0.01, 0.1)
 ELASTIC_NET_PARAMS = (0.0, 1.0)
 MAX_ITER = 10
@@ -48,22 +57,38 @@ MAX_ITER = 10
 
 def feature_stages() -> list:
     """The fitted-feature stages, in order; the last one writes ``features``."""
-    sex = StringIndexer(inputCol="Sex", outputCol="sex_index", stringOrderType="frequencyDesc", handleInvalid="error")
-    port = StringIndexer(
-        inputCol="Embarked", outputCol="embarked_index", stringOrderType="frequencyDesc", handleInvalid="keep"
-    )
-    onehot = OneHotEncoder(
-        inputCols=["sex_index", "Pclass", "embarked_index"],
-        outputCols=["sex_vec", "pclass_vec", "embarked_vec"],
-        dropLast=False,
-    )
     imputer = Imputer(inputCols=IMPUTED, outputCols=["age_i", "fare_i"], strategy="mean")
+    return _assembled(_indexers(), ["sex_index", "Pclass", "embarked_index"], [imputer])
+
+
+def planned_feature_stages() -> list:
+    """The stages of :func:`feature_stages` with the title as a category, and a missing age taken from sex and class.
+
+    The title stands in ``Name`` between the first comma and the next full
+    stop.  Rows without one share a slot with titles that fitting has not seen.
+    """
+    title = SQLTransformer(statement=f"SELECT *, nullif(trim(regexp_extract(Name, '{TITLE_PATTERN}', 1)), '') AS title FROM __THIS__")
+    titles = StringIndexer(inputCol="title", outputCol="title_index", stringOrderType="frequencyDesc", handleInvalid="keep")
+    age = GroupMeanImputer(inputCol="Age", outputCol="age_i", groupCols=["Sex", "Pclass"])
+    fare = Imputer(inputCols=["Fare"], outputCols=["fare_i"], strategy="mean")
+    return _assembled([*_indexers(), title, titles], ["sex_index", "Pclass", "embarked_index", "title_index"], [age, fare])
+
+
+def _indexers() -> list[StringIndexer]:
+    return [
+        StringIndexer(inputCol=column, outputCol=f"{column.lower()}_index", stringOrderType="frequencyDesc", handleInvalid=unseen)
+        for column, unseen in (("Sex", "error"), ("Embarked", "keep"))
+    ]
+
+
+def _assembled(indexers: list, categories: list[str], imputers: list) -> list:
+    """All stages: one-hot ``categories``, then the imputed and standardised numbers."""
+    vectors = [f"{c.removesuffix('_index').lower()}_vec" for c in categories]
+    onehot = OneHotEncoder(inputCols=categories, outputCols=vectors, dropLast=False)
     numeric = VectorAssembler(inputCols=["age_i", "Parch", "SibSp", "fare_i"], outputCol="numeric_raw")
     scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withMean=True, withStd=True)
-    features = VectorAssembler(
-        inputCols=["sex_vec", "pclass_vec", "embarked_vec", "numeric_scaled"], outputCol="features"
-    )
-    return [sex, port, onehot, imputer, numeric, scaler, features]
+    features = VectorAssembler(inputCols=[*vectors, "numeric_scaled"], outputCol="features")
+    return [*indexers, onehot, *imputers, numeric, scaler, features]
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net_param: float = 0.0, max_iter: int = MAX_ITER) -> LogisticRegression:
@@ -77,29 +102,34 @@ def logistic_regression(reg_param: float = 0.0, elastic_net_param: float = 0.0,
     )
 
 
-def classifier_pipeline(reg_param: float = 0.0, elastic_net_param: float = 0.0, max_iter: int = MAX_ITER) -> Pipeline:
-    return Pipeline(stages=[*feature_stages(), logistic_regression(reg_param, elastic_net_param, max_iter)])
+def classifier_pipeline(
+    reg_param: float = 0.0, elastic_net_param: float = 0.0, max_iter: int = MAX_ITER, stages: Callable[[], list] = feature_stages
+) -> Pipeline:
+    return Pipeline(stages=[*stages(), logistic_regression(reg_param, elastic_net_param, max_iter)])
+
+
+def with_column_types(df: DataFrame) -> DataFrame:
+    """``df`` with the types that the stages take, whatever types its columns were read with."""
+    return df.withColumns({c: F.col(c).cast(kind) for c, kind in COLUMN_TYPES.items() if c in df.columns})
 
 
 def with_label_double(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col(LABEL).cast("double")) if LABEL in df.columns else df
 
 
-def fit_features(train: DataFrame) -> PipelineModel:
+def fit_features(train: DataFrame, stages: Callable[[], list] = feature_stages) -> PipelineModel:
     """Fit the feature stages alone on the training rows."""
-    return Pipeline(stages=feature_stages()).fit(train)
-
-
-def auc_evaluator() -> BinaryClassificationEvaluator:
-    """Exact ROC AUC of the model's score (``numBins=0``: no down-sampling)."""
-    return BinaryClassificationEvaluator(
-        labelCol=LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
-    )
+    return Pipeline(stages=stages()).fit(train)
 
 
-def _fold_auc(point: tuple[float, float], fit_rows: DataFrame, eval_rows: DataFrame, evaluator) -> float:
-    model = logistic_regression(*point).fit(fit_rows)
-    return float(evaluator.evaluate(model.transform(eval_rows)))
+def _aucs(models: list[LogisticRegressionModel], rows: DataFrame) -> list[float]:
+    """The exact ROC AUC of each model, all scored in one pass over ``rows``."""
+    for i, model in enumerate(models):
+        rows = model.setRawPredictionCol(f"margin_{i}").setProbabilityCol("").setPredictionCol("").transform(rows)
+    margins = F.array(*(vector_to_array(f"margin_{i}")[1] for i in range(len(models))))
+    areas = roc.auc_by_group(rows.select(LABEL, F.posexplode(margins).alias("model", "margin")), "model", "margin", LABEL)
+    found = dict(areas.select("model", "auc").collect())
+    return [found[i] for i in range(len(models))]
 
 
 @dataclass
@@ -121,38 +151,37 @@ def cross_validate(
     elastic_net_params: Sequence[float] = ELASTIC_NET_PARAMS,
     fold_col: str = "fold",
     parallelism: int = 6,
+    stages: Callable[[], list] = feature_stages,
 ) -> TuningResult:
     """K-fold cross-validation of the whole pipeline over the grid, on pre-assigned folds.
 
     For each fold the feature stages are fitted on the other folds only, so
     their statistics never see the held-out rows; the logistic regressions of
     all grid points are then fitted on the same transformed rows, concurrently,
-    and scored on the held-out fold by exact ROC AUC.  This fits the feature
+    and scored together on the held-out fold by exact ROC AUC.  This fits the feature
     stages once per fold instead of once per fold and grid point.  The best
     mean AUC wins, the first grid point on ties, and the whole pipeline is
     refitted with it on all rows.
     """
     grid = [(float(r), float(e)) for r in reg_params for e in elastic_net_params]
     folds = sorted(r[0] for r in train_with_folds.select(fold_col).distinct().collect())
-    evaluator = auc_evaluator()
     sums = [0.0] * len(grid)
     for k in folds:
         fit_part = train_with_folds.where(F.col(fold_col) != k)
         held_out = train_with_folds.where(F.col(fold_col) == k)
-        features = fit_features(fit_part)
+        features = fit_features(fit_part, stages)
         fit_rows = features.transform(fit_part).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
         eval_rows = features.transform(held_out).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                aucs = pool.map(lambda point: _fold_auc(point, fit_rows, eval_rows, evaluator), grid)
-                for i, auc in enumerate(aucs):
-                    sums[i] += auc
+                models = list(pool.map(lambda point: logistic_regression(*point).fit(fit_rows), grid))
+            sums = [total + auc for total, auc in zip(sums, _aucs(models, eval_rows))]
         finally:
             fit_rows.unpersist()
             eval_rows.unpersist()
     means = [(r, e, total / len(folds)) for (r, e), total in zip(grid, sums)]
     result = TuningResult(grid=means, best=None)
-    result.best = classifier_pipeline(*result.best_params).fit(train_with_folds)
+    result.best = classifier_pipeline(*result.best_params, stages=stages).fit(train_with_folds)
     return result
 
 

@@ -10,12 +10,15 @@ one row per (category, level, keyword) and map task to the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runestat.functions.keys import make_key, parse_key, parse_level
 from runestat.functions.text import element_inner_html, split_keywords, split_on_spaces, with_keyword_text
 from runestat.operators.joins import join_small
+from runestat.workspace import checkpointed
 
 TOTAL = "total"
 
@@ -37,27 +40,28 @@ def _classified(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """Records with a class and a valid level: (id, category, level, descriptionRaw)."""
-    c = _classified(records.select("id", "classname", "level", "descriptionRaw"))
+def accepted_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records with a class and a valid level: (id, category, level, descriptionRaw) and the columns ``keep``."""
+    c = _classified(records.select("id", "classname", "level", "descriptionRaw", *keep))
     return c.where(F.col("_reason").isNull()).select(
         "id",
         F.col("classname").alias("category"),
         F.col("_level_int").alias("level"),
         "descriptionRaw",
+        *keep,
     )
 
 
-def extract_record_keywords(records: DataFrame, html_col: str = "descriptionRaw") -> DataFrame:
-    """(id, category, level, keywords) for each accepted record.
+def extract_record_keywords(records: DataFrame, html_col: str = "descriptionRaw", keep: Sequence[str] = ()) -> DataFrame:
+    """(id, category, level, keywords) and the columns ``keep`` for each accepted record.
 
     The level filter runs before any HTML work, so rejected rows are never
     parsed.  ``keywords`` is the keyword text split at single spaces, in order,
     repeats kept; empty when the record has no keyword block.
     """
-    acc = accepted_records(records.withColumnRenamed(html_col, "descriptionRaw"))
+    acc = accepted_records(records.withColumnRenamed(html_col, "descriptionRaw"), keep)
     return with_keyword_text(acc, "descriptionRaw").select(
-        "id", "category", "level", split_keywords(F.col("keyword_text")).alias("keywords")
+        "id", "category", "level", split_keywords(F.col("keyword_text")).alias("keywords"), *keep
     )
 
 
@@ -116,6 +120,42 @@ def count_record_keywords(records: DataFrame) -> DataFrame:
     return count_keywords(extract_record_keywords(records), ["category", "level"])
 
 
+def keyword_pairs(records: DataFrame) -> DataFrame:
+    """(keyword_a, keyword_b, records, lift) of keywords that stand together in an accepted record.
+
+    ``lift`` is the number of records holding both over the number expected if
+    the two were independent.  One pass over the records counts all that is
+    needed: a null added to each record's keywords pairs with every keyword,
+    which counts its records, and with itself, which counts all records.
+    """
+    found = F.array_prepend(F.array_sort(F.array_distinct("keywords")), F.lit(None).cast("string"))
+    held = extract_record_keywords(records).select(found.alias("held"))
+    first = held.select("held", F.posexplode("held").alias("at", "keyword_a"))
+    # A keyword's partners are those after it; only the null is paired with itself.
+    start = F.col("at") + F.when(F.col("at") == 0, 1).otherwise(2)
+    pairs = first.select("keyword_a", F.explode(F.slice("held", start, F.size("held"))).alias("keyword_b"))
+    counts = checkpointed(pairs.groupBy("keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("records")))
+    single = counts.where("keyword_a IS NULL")
+    total = single.where("keyword_b IS NULL").agg(F.sum("records")).first()[0] or 0
+    support = single.where("keyword_b IS NOT NULL")
+    both = counts.where("keyword_a IS NOT NULL")
+    for side in ("keyword_a", "keyword_b"):
+        both = join_small(both, support.select(F.col("keyword_b").alias(side), F.col("records").alias(f"{side}_records")), side, "inner")
+    lift = F.lit(float(total)) * F.col("records") / (F.col("keyword_a_records").cast("double") * F.col("keyword_b_records"))
+    return both.select("keyword_a", "keyword_b", "records", lift.alias("lift"))
+
+
+def keyword_ratio(records: DataFrame, keyword: str, other: str) -> DataFrame:
+    """(category, level, ``<keyword>_records``, ``<other>_records``, ratio) from accepted records.
+
+    A record counts once for a keyword it holds, however often; the ratio is
+    null where no record holds ``other``.
+    """
+    held = {k: F.count_if(F.array_contains("keywords", k)).alias(f"{k}_records") for k in (keyword, other)}
+    counts = extract_record_keywords(records).groupBy("category", "level").agg(*held.values())
+    return counts.withColumn("ratio", F.try_divide(f"{keyword}_records", f"{other}_records"))
+
+
 def classes_without_family(records: DataFrame, families: DataFrame) -> DataFrame:
     """Categories of accepted records that have no row in the family lookup."""
     acc = accepted_records(records).groupBy("category").agg(F.count(F.lit(1)).alias("records"))

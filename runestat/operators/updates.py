@@ -17,7 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runestat.operators.joins import fits_broadcast
+from runestat.operators.joins import fits_broadcast, join_small
+from runestat.operators.keywords import extract_record_keywords
 from runestat.workspace import checkpointed
 
 FIELDS = ["name", "classname", "level", "descriptionRaw"]
@@ -105,6 +106,21 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def in_time_ranges(rows: DataFrame, micros: str, buckets: int | None = None) -> DataFrame:
+    """``rows``, checkpointed, with the number ``_b`` of the range that their time falls in.
+
+    The times are cut at their quantiles, so every range holds a similar share of all rows.
+    """
+    d = checkpointed(rows)
+    n_buckets = buckets or max(1, 4 * int(d.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    cuts = sorted(set(d.approxQuantile(micros, [i / n_buckets for i in range(1, n_buckets)], 0.001))) if n_buckets > 1 else []
+    if not cuts:
+        return d.withColumn("_b", F.lit(0))
+    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+    timed = d.withColumn("_at", F.col(micros).cast("double"))
+    return Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(timed).withColumn("_b", F.col("_range").cast("int")).drop("_at", "_range")
+
+
 def stale_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     """Updates that arrived after a newer scrape of the same id had arrived.
 
@@ -118,16 +134,7 @@ def stale_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     levels: within each (id, range), and across the per-range maxima of the
     id, which are at most ``buckets`` rows per id.
     """
-    d = checkpointed(distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at")))
-    n_buckets = buckets or max(1, 4 * int(d.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    cuts = sorted(set(d.approxQuantile("_in", [i / n_buckets for i in range(1, n_buckets)], 0.001))) if n_buckets > 1 else []
-    if cuts:
-        splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
-        d = Bucketizer(splits=splits, inputCol="_in_d", outputCol="_bd").transform(
-            d.withColumn("_in_d", F.col("_in").cast("double"))
-        ).withColumn("_b", F.col("_bd").cast("int")).drop("_in_d", "_bd")
-    else:
-        d = d.withColumn("_b", F.lit(0))
+    d = in_time_ranges(distinct_updates(updates).withColumn("_in", F.unix_micros("ingested_at")), "_in", buckets)
     # Level 1: the latest scrape received in each earlier range of the same id.
     per_range = d.groupBy("id", "_b").agg(F.max("scraped_at").alias("_range_max"))
     before_range = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -144,6 +151,75 @@ def stale_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
+def record_history(records: DataFrame, updates: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Every version of every record with the interval [valid_from, valid_to) it was current in.
+
+    A record's versions are its stored row, valid from the beginning (null), and
+    its updates by scrape time; copies of an update count once, and a deletion
+    only ends the version before it.  ``valid_to`` is null for the current version.
+
+    A version ends where the next one starts.  Within a range of scrape times
+    that is the next row of the record; the last one there ends with the
+    record's first scrape in a later range.  So no task holds all updates of a
+    record, however many it has.
+    """
+    timed = updates.select("id", *FIELDS, "scraped_at", "deleted").withColumn("_at", F.unix_micros("scraped_at"))
+    ranged = in_time_ranges(timed, "_at", buckets)
+    starts = ranged.groupBy("id", "_b").agg(F.min("scraped_at").alias("_start"))
+    later = F.lead("_start").over(Window.partitionBy("id").orderBy("_b"))
+    following = F.lead("scraped_at").over(Window.partitionBy("id", "_b").orderBy("scraped_at"))
+    versions = (
+        ranged.withColumn("_next", following)
+        # Of copies, the last one has another time after it.
+        .where(F.col("_next").isNull() | (F.col("_next") > F.col("scraped_at")))
+        .join(starts.select("id", "_b", later.alias("_later")), ["id", "_b"])
+        .where(~F.col("deleted"))
+        .select("id", *FIELDS, F.col("scraped_at").alias("valid_from"), F.coalesce("_next", "_later").alias("valid_to"))
+    )
+    first = starts.groupBy("id").agg(F.min("_start").alias("valid_to"))
+    stored = join_small(records.select("id", *FIELDS), first, "id", "left")
+    return stored.select("id", *FIELDS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to").unionByName(versions)
+
+
+def records_as_of(history: DataFrame, instant: Column) -> DataFrame:
+    """The records as they were at ``instant``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > instant))).select("id", *FIELDS)
+
+
+def _month(ts: Column) -> Column:
+    """Number of the first calendar month (UTC) that begins at ``ts`` or later."""
+    day = utc_day(F.timestamp_micros(F.unix_micros(ts) - 1))
+    return F.year(day) * 12 + F.month(day)
+
+
+def keyword_timeline(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """(as_of, keyword, records, share_pct) at the start of each month that the updates span.
+
+    ``records`` counts the accepted records then valid that hold the keyword.
+    Every version adds one to its keywords in the month it begins to count and
+    takes one off in the month it no longer does, and running sums give the
+    counts, so a version costs two rows per keyword, however long it is valid.
+    """
+    span = updates.agg(_month(F.min("scraped_at") + F.expr("INTERVAL 1 MICROSECOND")), _month(F.max("scraped_at") + F.expr("INTERVAL 1 MICROSECOND"))).first()
+    first, last = (0, -1) if span[0] is None else span
+    begin = F.greatest(F.lit(first), F.coalesce(_month(F.col("valid_from")), F.lit(first)))
+    end = F.least(F.lit(last + 1), F.coalesce(_month(F.col("valid_to")), F.lit(last + 1)))
+    versions = record_history(records, updates).withColumns({"begin": begin, "end": end}).where("begin < end")
+    held = extract_record_keywords(versions, keep=["begin", "end"])
+    # A null among the keywords counts the records themselves.
+    each = held.select("begin", "end", F.explode(F.array_prepend(F.array_distinct("keywords"), F.lit(None).cast("string"))).alias("keyword"))
+    steps = each.select("keyword", F.posexplode(F.array("begin", "end")).alias("ends", "month"))
+    changes = steps.groupBy("keyword", "month").agg(F.sum(1 - 2 * F.col("ends")).alias("n"))
+    order = Window.partitionBy("keyword").orderBy("month")
+    counts = changes.select("keyword", "month", F.sum("n").over(order).alias("records"), F.lead("month").over(order).alias("until"))
+    counts = checkpointed(counts.where("records > 0").select("keyword", "records", F.explode(F.sequence("month", F.col("until") - 1)).alias("month")))
+    total = counts.where("keyword IS NULL").select("month", F.col("records").alias("total"))
+    found = join_small(counts.where("keyword IS NOT NULL"), total, "month", "inner")
+    as_of = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return found.select(as_of.alias("as_of"), "keyword", "records", (F.col("records") * 100.0 / F.col("total")).alias("share_pct"))
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -8,10 +8,11 @@ rejects) write under the session's shared work folder, see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runestat import workspace
+from runestat.functions.keys import parse_key
 from runestat.operators import count_files, keywords, reports
 from runestat.sources import files
 
@@ -123,6 +124,32 @@ def keyword_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.keyword_rate_by_level(_counts(spark, data_dir), RATE_KEYWORD, RATE_CATEGORIES, EXCLUDED_LEVELS)
 
 
+def line_files_to_reports(spark: SparkSession, lines_path: str, families: DataFrame) -> DataFrame:
+    """Count keyed text files into a new count file, and make the three class reports from that file.
+
+    One row per row of each report, named in ``report``; ``value`` is the
+    ranking's record total, the mix's share or the rate.
+    """
+    path = workspace.fresh_dir(spark, "count_files/line_files")
+    files.write_count_file(keywords.count_keyed_lines(files.read_lines(spark, lines_path)), path)
+    read = files.read_count_file(spark, path).withColumn("key", parse_key(F.col("class_level")))
+    counts = read.select("key.category", "key.level", "keyword", "n")
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def rows(report: str, found: DataFrame, value: str, **columns: Column) -> DataFrame:
+        parts = {"level": no_number, "keyword": F.col("keyword") if "keyword" in found.columns else no_text, "family": no_text, "rank": no_number} | columns
+        return found.select(F.lit(report).alias("report"), "category", *(c.alias(name) for name, c in parts.items()), F.col(value).cast("double").alias("value"))
+
+    ranking = reports.rank_categories(counts, families, RANKED_CATEGORIES, EXCLUDED_LEVELS)
+    mix = reports.keyword_mix(counts, MIX_CATEGORIES, AREA_KEYWORDS, EXCLUDED_LEVELS)
+    rate = reports.keyword_rate_by_level(counts, RATE_KEYWORD, RATE_CATEGORIES, EXCLUDED_LEVELS)
+    return (
+        rows("ranking", ranking, "records", keyword=F.lit(keywords.TOTAL), family=F.col("family"), rank=F.col("rank"))
+        .unionByName(rows("mix", mix, "share_pct"))
+        .unionByName(rows("rate", rate, "rate_pct", level=F.col("level"), keyword=F.lit(RATE_KEYWORD)))
+    )
+
+
 def keyword_totals_over_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts summed over every kept level, per category."""
     return reports.keyword_totals(_counts(spark, data_dir), EXCLUDED_LEVELS)
@@ -202,6 +229,16 @@ def count_record_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often any two keywords stand together in a record, and how far that exceeds chance."""
+    return keywords.keyword_pairs(_records(spark, data_dir))
+
+
+def implement_weapon_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records using an implement against records using a weapon, per category and level."""
+    return keywords.keyword_ratio(_records(spark, data_dir), "implement", "weapon")
+
+
 def classes_without_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of accepted records that the family lookup does not know, with record counts."""
     return keywords.classes_without_family(_records(spark, data_dir), _families(spark, data_dir))

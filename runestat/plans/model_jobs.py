@@ -129,6 +129,38 @@ def score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(preds.schema).csv(path, header=True)
 
 
+def csv_to_predictions(spark: SparkSession, labeled: str, unlabeled: str, root: str) -> DataFrame:
+    """Train on one CSV file and predict the passengers of another; returns the predictions.
+
+    Both files have a header, and their column types are inferred apart.  Below
+    ``root`` stand the saved models (``model``), the newest of which is loaded
+    for scoring, the validation ROC curve (``roc``) and the predictions
+    (``predictions``), the latter two as CSV files that a new run replaces.
+    """
+    rows = classifier.with_label_double(classifier.with_column_types(files.read_csv_with_header(spark, labeled)))
+    models = f"{root}/model"
+    train_and_save(splits.training_side(rows, ID), splits.validation_side(rows, ID), models, f"{root}/roc")
+    model = PipelineModel.load(versioned.version_path(models, versioned.latest_version(spark, models)))
+    preds = classifier.predictions(model, classifier.with_column_types(files.read_csv_with_header(spark, unlabeled)))
+    files.write_csv_with_header(preds, f"{root}/predictions")
+    return spark.read.schema(preds.schema).csv(f"{root}/predictions", header=True)
+
+
+def compare_planned_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC on both sides of the classifier as it is, and with title and grouped ages as features."""
+    train, validation = _sides(spark, data_dir)
+    train = train.withColumn("fold", splits.fold(F.col(ID))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = []
+        for name, stages in (("base", classifier.feature_stages), ("planned", classifier.planned_feature_stages)):
+            best = classifier.cross_validate(train, stages=stages).best
+            aucs = [roc.roc_auc(classifier.scores(best, side), "p1", LABEL).first().auc for side in (train, validation)]
+            found.append((name, *aucs))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(found, "model string, train_auc double, validation_auc double")
+
+
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, P(1) and predicted class of every validation row under the tuned model."""
     model = saved_model(spark, data_dir)

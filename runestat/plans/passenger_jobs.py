@@ -22,6 +22,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.training_side(passengers(spark, data_dir), ID)
 
 
+def preview_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten training rows with the lowest ids, for a look at the data."""
+    return profiling.preview(training_rows(spark, data_dir), 10, [ID])
+
+
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, non-null values and nulls of every passenger column."""
     return profiling.null_counts(passengers(spark, data_dir))

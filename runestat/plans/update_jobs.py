@@ -16,7 +16,7 @@ from runestat import workspace
 from runestat.operators import keywords, updates
 from runestat.functions.text import with_keyword_text
 from runestat.operators.joins import join_small
-from runestat.sources import count_table, files, state_table
+from runestat.sources import count_table, files, state_table, versioned
 
 
 COUNT_KEYS = ["category", "level", "keyword"]
@@ -54,27 +54,51 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return files.read_table(spark, data_dir, "records"), files.read_table(spark, data_dir, "record_updates")
 
 
-def apply_record_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records, apply the updates as batch 1 and return the visible table."""
+def _stored_records(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folders of the stored records of ``data_dir`` and of their counts, the present updates applied.
+
+    The folders belong to the files of ``records``, so every run works on the
+    same table, and updates that it has taken before aren't taken again.
+    """
     records, batch = _tables(spark, data_dir)
-    root = workspace.fresh_dir(spark, "tables/records_state")
+    source = f"{data_dir.rstrip('/')}#{files.fingerprint(records)}"
+    root = workspace.stable_dir(spark, "tables/records_state", source)
     state_table.init(spark, root, updates.initial_state(records))
-    state_table.write_batch(spark, root, 1, batch)
+    state_table.apply_once(spark, root, batch, files.fingerprint(batch))
+    return root, workspace.stable_dir(spark, "tables/record_counts", source)
+
+
+def apply_record_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the updates into the stored records table and return its visible rows."""
+    root, _ = _stored_records(spark, data_dir)
     return updates.current_records(state_table.read_state(spark, root))
 
 
 def refresh_counts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store records and their counts, apply the updates, refresh the counts incrementally."""
-    records, batch = _tables(spark, data_dir)
-    root = workspace.fresh_dir(spark, "tables/records_state")
-    counts_root = workspace.fresh_dir(spark, "tables/record_counts")
-    state_table.init(spark, root, updates.initial_state(records))
+    """Merge the updates into the stored records and bring the stored counts up to them."""
+    root, counts_root = _stored_records(spark, data_dir)
     count_table.init(spark, counts_root, _counts_of(state_table.read_state(spark, root, through=0)))
-    state_table.write_batch(spark, root, 1, batch)
-    refresh_counts(spark, root, counts_root, 1)
+    counted = count_table.batches(spark, counts_root)
+    for batch_id in state_table.batches(spark, root):
+        if batch_id not in counted:
+            refresh_counts(spark, root, counts_root, batch_id)
     return count_table.read_counts(spark, counts_root, COUNT_KEYS)
 
 
+def build_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record with its validity, stored as the newest version of the history table."""
+    root = workspace.stable_dir(spark, "tables/record_history", data_dir)
+    newest = versioned.latest_version(spark, root)
+    version = 0 if newest is None else newest + 1
+    versioned.write_version(updates.record_history(*_tables(spark, data_dir)), root, version)
+    return versioned.read_version(spark, root, version)
+
+
+def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records held each keyword at the start of every month that the updates span."""
+    return updates.keyword_timeline(*_tables(spark, data_dir))
+
+
 def stale_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates received after a newer scrape of the same record had been received."""
     return updates.stale_updates(files.read_table(spark, data_dir, "record_updates"))

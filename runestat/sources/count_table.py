@@ -45,6 +45,11 @@ def write_batch(root: str, batch_id: int, counts: DataFrame) -> None:
     counts.write.mode("overwrite").parquet(_delta_path(root, batch_id))
 
 
+def batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches stored so far, ascending."""
+    return _committed_deltas(spark, root)
+
+
 def read_counts(spark: SparkSession, root: str, keys: Sequence[str], through: int | None = None) -> DataFrame:
     """Counts after every committed batch (or every batch up to ``through``), summed by ``keys``."""
     base = versioned.latest_version(spark, _base_root(root), through)

@@ -98,9 +98,13 @@ def fingerprint(df: DataFrame) -> int:
 
 
 def read_csv_with_header(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
-    """Read CSV with a header row, standard double-quote quoting, types inferred."""
+    """Read CSV with a header row, standard double-quote quoting, types inferred.
+
+    Quoted fields may hold line breaks, so a file is read by one task; a large
+    table should come as a folder of many files.
+    """
     return spark.read.csv(
-        path, header=True, inferSchema=infer_schema, quote='"', escape='"', multiLine=False
+        path, header=True, inferSchema=infer_schema, quote='"', escape='"', multiLine=True
     )
 
 

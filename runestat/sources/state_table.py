@@ -4,6 +4,7 @@ Layout under ``root``::
 
     base/v=<k>/       full state after folding every delta up to batch k
     delta/batch=<b>/  the winning rows of batch b (one per id), in state layout
+    applied/batch=<b>/  which delivery batch b came from, if it was given
 
 Writing a batch costs only the batch: its delta is written, or rewritten when
 the batch is replayed after a stop, under its own batch number.  Reading the
@@ -17,6 +18,7 @@ base, and readers keep using the previous one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runestat.operators import updates
 from runestat.sources import versioned
@@ -45,6 +47,27 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, update_rows: Data
     updates.winning_updates(update_rows).write.mode("overwrite").parquet(_delta_path(root, batch_id))
 
 
+def batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches stored so far, ascending."""
+    return _committed_deltas(spark, root)
+
+
+def apply_once(spark: SparkSession, root: str, update_rows: DataFrame, source: int) -> None:
+    """Store ``update_rows`` as the next batch, unless those of ``source`` have been stored before.
+
+    ``source`` tells the files of one delivery from those of others.  It is
+    noted once the batch is complete, so a call that stopped part-way is
+    repeated under the same number.
+    """
+    notes = f"{root.rstrip('/')}/applied"
+    done = versioned.committed_batches(spark, notes)
+    if done and not spark.read.parquet(*[f"{notes}/batch={b:08d}" for b in done]).where(F.col("source") == source).isEmpty():
+        return
+    batch_id = max(done, default=0) + 1
+    write_batch(spark, root, batch_id, update_rows)
+    spark.createDataFrame([(source,)], "source bigint").write.mode("overwrite").parquet(f"{notes}/batch={batch_id:08d}")
+
+
 def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The winning rows stored for batch ``batch_id``, one per id."""
     return spark.read.parquet(_delta_path(root, batch_id))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runestat.functions.keys import parse_level
-from runestat.functions.text import element_inner_html
+from runestat.functions.text import element_inner_html, with_keyword_text
 from runestat.operators import count_files
 from runestat.sources import count_table, files
 
@@ -28,6 +28,18 @@ def test_keyword_block_attributes(spark, page, inner):
     assert df.select(element_inner_html(F.col("h"))).first()[0] == inner
 
 
+@pytest.mark.parametrize(("block", "text"), [
+    ('<span title="a > b">melee</span> <b>x</b>', "melee x"),
+    ("<a href='x>y' title=it's>ranged</a> it's", "ranged it's"),
+    ('one<br class="a>b"/>two<br>three <i title="open>four', "one two three four"),
+    ("five \u2028", "five \u2028"),
+    (" six\u0085 ", "six\u0085"),
+])
+def test_keyword_text_of_odd_tags_and_ends(spark, block, text):
+    df = spark.createDataFrame([(f'<p class="powerstat">{block}</p>',)], "h string")
+    assert with_keyword_text(df, "h").first().keyword_text == text
+
+
 def test_count_file_keeps_odd_fields(spark, tmp_path):
     rows = [("A", 1, "a\rb", 2), ("A", 1, "x'" * 50_000, 1)]
     path = str(tmp_path / "counts")

@@ -13,16 +13,14 @@ SCRIPT = textwrap.dedent(
     """
     import sys
     sys.path.insert(0, {root!r})
-    from pyspark.sql import SparkSession, functions as F
-    from runestat.functions.html_parse import parsed_keyword_text
+    from pyspark.sql import SparkSession
     from runestat.operators import keywords
 
     spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
     page = '<p class="powerstat">Caf&eacute; &#x41;, &bigstar;</p>'
     df = spark.createDataFrame([(1, page)], "id long, descriptionRaw string")
-    a = keywords.record_keyword_text(df).first().keyword_text
-    b = df.select(parsed_keyword_text(F.col("descriptionRaw")).alias("k")).first().k
-    print(a == b == "café a \\u2605", a, b)
+    found = keywords.record_keyword_text(df).first().keyword_text
+    print(found == "café a \\u2605", found)
     spark.stop()
     """
 )

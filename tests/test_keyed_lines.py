@@ -7,7 +7,7 @@ from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from runestat.functions.keys import make_key, parse_key
-from runestat.operators import keywords
+from runestat.operators import keywords, reports
 from runestat.plans import keyword_jobs, reference_sql
 from runestat.sources import files
 
@@ -135,3 +135,18 @@ def test_count_file_reader_accepts_both_spacings(spark, tmp_path):
     (folder / "part-0.txt").write_text("'Fox''s_Paw_11','it''s',2\n'A_1', 'x', 3\n'A_1', '', 1\n", encoding="utf-8")
     back = files.read_count_file(spark, str(folder))
     assert_same_rows(back, [("Fox's_Paw_11", "it's", 2), ("A_1", "x", 3), ("A_1", "", 1)])
+
+
+def test_reports_from_line_files_equal_those_from_counts(spark, tmp_path, sf001):
+    lines, families = files.read_table(spark, sf001, "keyword_lines"), files.read_table(spark, sf001, "class_families")
+    lines.select("value").repartition(3).write.text(str(tmp_path / "lines"))
+    found = keyword_jobs.line_files_to_reports(spark, str(tmp_path / "lines"), families)
+    counts = keywords.count_keyed_lines(lines)
+    ranking = reports.rank_categories(counts, families, keyword_jobs.RANKED_CATEGORIES)
+    mix = reports.keyword_mix(counts, keyword_jobs.MIX_CATEGORIES, keyword_jobs.AREA_KEYWORDS)
+    rate = reports.keyword_rate_by_level(counts, keyword_jobs.RATE_KEYWORD, keyword_jobs.RATE_CATEGORIES)
+    want = [("ranking", r.category, None, "total", r.family, r["rank"], float(r.records)) for r in ranking.collect()]
+    want += [("mix", r.category, None, r.keyword, None, None, r.share_pct) for r in mix.collect()]
+    want += [("rate", r.category, r.level, "implement", None, None, r.rate_pct) for r in rate.collect()]
+    assert {r[0] for r in want} == {"ranking", "mix", "rate"}
+    assert_same_rows(found, want)

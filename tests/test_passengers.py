@@ -158,3 +158,9 @@ def test_string_index_report_matches_the_fitted_indexers(spark, odd):
         assert [v for _, v in rows] == list(indexers[column])
     bucket = [r for r in report if r.column == "Embarked" and r.value is None]
     assert len(bucket) == 1 and bucket[0]["index"] == len(indexers["Embarked"])
+
+
+def test_preview_shows_the_lowest_training_ids(spark, odd):
+    shown = passenger_jobs.preview_training_rows(spark, odd).collect()
+    ids = sorted(r.PassengerId for r in passenger_jobs.training_rows(spark, odd).select("PassengerId").collect())
+    assert [r.PassengerId for r in shown] == ids[:10]
