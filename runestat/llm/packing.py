@@ -16,6 +16,7 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from runestat.llm.storage import stored
-from runestat.llm.words import slices
+from runestat.llm.words import slices, words_of
 from runestat.sources import files
 
 CAPACITY = 4096
@@ -49,42 +50,60 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-def word_encoder(tokenizer_json: str):
-    """A function from UTF-8 texts to their token ids as little-endian 32-bit integers.
+class WordEncoder:
+    """Token ids of texts, as little-endian 32-bit integers.
 
     This vocabulary never joins characters across white space, so a text's ids
-    are those of its words in turn, and frequent words are looked up.  Letters
-    are read in lower case and apart from a mark behind them, and a word of
-    letters only goes straight to the tokenizer's model.
+    are those of its words in turn.  Words are told apart by their hashes, a
+    column at a time, and only new ones are tokenised.  Letters are read in
+    lower case and apart from a mark behind them, and a word of letters only
+    goes straight to the tokenizer's model.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    letters = _byte_letters()
-    cache: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    def ids_of(word: str) -> bytes:
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = _byte_letters()
+        self.known: dict[int, bytes] = {}
+
+    def ids_of(self, word: str) -> bytes:
         # Letter by letter, as the tokenizer does it: a sigma looks the same at the end of a word.
         lower = word.lower() if word.isascii() else "".join(map(str.lower, word))
         if lower.isalpha() and is_normalized("NFC", word):
-            found = [token.id for token in tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(letters))]
+            found = [token.id for token in self.tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))]
         elif word[-1:] in MARKS and lower[:-1].isalpha():
-            return ids_of(word[:-1]) + ids_of(word[-1])
+            return self.ids_of(word[:-1]) + self.ids_of(word[-1])
         else:
-            found = tokenizer.encode(word, add_special_tokens=False).ids
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(found)}I", *found)
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-        for words in split:
-            for word in set(words).difference(cache):
-                cache[word] = ids_of(word.decode())
-        return [b"".join(map(cache.__getitem__, words)) for words in split]
-
-    return encode
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and each text's bounds in them; a null text has none."""
+        words = words_of(texts)
+        distinct, first, own = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        data = words.data.tobytes()
+        parts = []
+        for word, start, end in zip(distinct.tolist(), words.starts[first].tolist(), words.ends[first].tolist()):
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.known[word] = self.ids_of(data[start:end].decode())
+            parts.append(ids)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        starts = (np.cumsum(sizes) - sizes)[own]
+        sizes = sizes[own]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
+        return np.frombuffer(b"".join(parts), "<u4")[places], ends[words.bounds]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which keeps what it has learned from task to task."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_pieces(
@@ -109,12 +128,12 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = word_encoder(sent.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encoder, part, seen = word_encoder(sent.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in (s for b in batches for s in slices(b, "text")):
             rows = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", "nth", "ids")}
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
-                ids += end
+            found, bounds = encoder.encode(batch.column("text"))
+            for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                ids = found[first:last].tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     length = len(own) // 4
