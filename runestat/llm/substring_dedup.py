@@ -93,6 +93,8 @@ def _cut(rows: DataFrame) -> DataFrame:
         for batch in (s for b in batches for s in slices(b, "text")):
             out: dict[str, list] = {name: [] for name in ("anchor", "salt", "doc_id", "first", "crowded", "passage")}
             for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
+                if not places:
+                    continue
                 words = text.encode().split()
                 for place in places:
                     passage = b" " + b" ".join(words[place["first"] : place["last"] + 1]) + b" "
@@ -152,7 +154,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     known = places.join(repeated, "anchor").select(
         "doc_id", F.struct("anchor", F.pmod(F.xxhash64("doc_id", "first"), salts).cast("int").alias("salt"), "first", "last", (salts > 1).alias("crowded")).alias("place")
     )
-    rows = docs.join(known.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id")
+    # An outer join, as an inner one would filter the texts and so need a shuffle of its own.
+    rows = docs.join(known.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id", "left")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +206,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     space.  All columns are kept, but for earlier ones of those two names.  A
     null text stays null and has no words; ids must be unique and not null.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = _merged(repeated_spans(own.where("text is not null"), window)).withColumnsRenamed({"doc_id": "_doc_id", "spans": "_spans"})
+    # Dealt by id once, for cutting passages and for removing them.
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(shards, "doc_id")
+    spans = _merged(repeated_spans(own, window))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def without(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -232,9 +237,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((left, len(gone), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    joined = docs.drop("n_words", "n_removed").join(spans, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
-    changed = joined.withColumn("_new", without("text", "_spans"))
-    return changed.withColumns({"text": F.col("_new.text"), "n_words": F.col("_new.n_words"), "n_removed": F.col("_new.n_removed")}).drop("_new", "_doc_id", "_spans")
+    changed = own.join(spans, "doc_id", "left").select("doc_id", without("text", "spans").alias("new")).select("doc_id", "new.*")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    return docs.select("doc_id", *others).join(changed, "doc_id") if others else changed
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
