@@ -1,11 +1,13 @@
-"""Encoding and decoding with a SentencePiece vocabulary by a streaming Viterbi search.
-
-The best segmentation has the highest sum of piece scores.  The search keeps
-scores only for the last few characters, as many as the longest piece has.
-Whenever every path that can still grow passes through one boundary, what lies
-before it is settled and its ids are given out, so a text of any length needs
-little memory.  Characters that no piece covers are written as bytes, so
-decoding gives back exactly the text that was encoded.
+"""Encoding and decoding with a SentencePiece vocabulary by a streaming search.
+
+The vocabulary defines a text's pieces by merges, best first.  Two pieces can
+stand side by side if merging their joined text gives them back, and every
+beginning of a text has just one last piece that can follow the piece before it.
+So the search keeps one path to each of the last few boundaries, as many as the
+longest piece has characters.  Whenever all paths that can still grow pass
+through one boundary, what lies before it is settled and its ids are given out,
+so a text of any length needs little memory.  Characters that no piece covers
+are written as bytes, so decoding gives back exactly the text that was encoded.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from runestat.sources import files
 
 MODEL = "piece_bpe_32k.model"
 CACHED_CHUNKS = 400_000
+CACHED_PAIRS = 1_000_000
 #: Characters between two looks for a settled boundary.
 STRIDE = 64
 NEVER = float("-inf")
@@ -55,7 +58,7 @@ class Pieces:
 
         source = SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
-        scores: dict[str, float] = {}
+        self.scores: dict[str, float] = {}
         self.bytes = [0] * 256
         spellings = []
         for i in range(source.vocab_size()):
@@ -66,44 +69,63 @@ class Pieces:
                 self.bytes[spelled[0]] = i
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 plain = piece.replace("▁", " ")
-                self.ids[plain], scores[plain], spelled = i, source.get_score(i), plain.encode()
+                self.ids[plain], self.scores[plain], spelled = i, source.get_score(i), plain.encode()
             spellings.append(spelled)
         #: The bytes of all pieces, and where each piece's begin.
         self.letters = np.frombuffer(b"".join(spellings), np.uint8)
         self.places = np.cumsum([0, *map(len, spellings)])
         self.longest = max(map(len, self.ids), default=1)
-        self.worst = min(scores.values(), default=0.0) - 10
-        #: Scores of the pieces; what only begins a piece has none to speak of.
-        self.known = {piece[:n]: NEVER for piece in scores for n in range(1, len(piece))} | scores
+        #: True for pieces, False for what only begins one.
+        self.known = {piece[:n]: n == len(piece) for piece in sorted(self.ids) for n in range(1, len(piece) + 1)} | dict.fromkeys(self.ids, True)
+        #: Whether two pieces can stand side by side, as far as it was asked.
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.chunks = _chunks(self.ids)
         self.cache: dict[str, bytes] = {}
 
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text: the best merge first, of equal ones the leftmost."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == NEVER:
+                break
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _fit(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` can follow ``before``, which is empty at the start."""
+        found = self.pairs.get((before, piece))
+        if found is None:
+            if len(self.pairs) > CACHED_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return found
+
     def stream(self, text: str) -> Iterator[int]:
-        """Ids of the best segmentation, given out as soon as they are settled."""
-        known, longest, worst = self.known.get, self.longest, self.worst
+        """Ids of the text's pieces, given out as soon as they are settled."""
+        known, longest = self.known.get, self.longest
         done, at, end = 0, 0, len(text)
-        # By boundary, counted from the last settled one: the best score up to it, and where its last piece starts.
-        room = min(end, STRIDE + longest) + 1
-        scores, starts = [0.0] + [NEVER] * room, [0] * (room + 1)
+        # Where the last piece before each boundary starts; boundaries are counted from the last settled one.
+        starts: list[int | None] = [0] + [None] * (min(end, STRIDE + longest) + 1)
         while at < end:
-            score, here = scores[at - done], at - done + 1
-            if score + worst > scores[here]:
-                scores[here], starts[here] = score + worst, at
+            before = text[starts[at - done] : at]
             for to in range(at + 1, end + 1):
-                found = known(text[at:to])
-                if found is None:
+                piece = text[at:to]
+                whole = known(piece)
+                # A single character can be a piece without being in the vocabulary.
+                if (whole or to == at + 1) and starts[to - done] is None and self._fit(before, piece):
+                    starts[to - done] = at
+                if whole is None:
                     break
-                if score + found > scores[to - done]:
-                    scores[to - done], starts[to - done] = score + found, at
             at += 1
             if at - done >= STRIDE and at < end:
-                ends = [p for p in range(at, min(at + longest, end + 1)) if scores[p - done] > NEVER]
+                ends = [p for p in range(at, min(at + longest, end + 1)) if starts[p - done] is not None]
                 settled = self._shared(starts, done, ends)
                 yield from self._ids(text, starts, done, settled)
-                scores, starts, done = scores[settled - done :], starts[settled - done :], settled
-                more = at - done + STRIDE + longest + 1 - len(scores)
-                scores += [NEVER] * more
-                starts += [0] * more
+                starts, done = starts[settled - done :], settled
+                starts += [None] * (at - done + STRIDE + longest + 1 - len(starts))
         yield from self._ids(text, starts, done, end)
 
     @staticmethod
