@@ -49,7 +49,7 @@ def shingle_sets(text: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         single[there] = single[there] * np.uint64(BASE) + words.hashes[words.bounds[short[there]] + k]
     owner = np.concatenate([owners[: len(found)][whole], short]).astype(np.uint64)
     shingle = np.concatenate([found[whole], mix(single + counts[short].astype(np.uint64))])
-    # Texts are few in a batch, so a text's number and 50 bits of hash fit one integer.
+    # A slice has fewer than 2**14 texts, so a text's number and 50 bits of hash fit one integer.
     keys = np.unique((owner << np.uint64(50)) | (shingle >> np.uint64(14)))
     bounds = np.searchsorted(keys >> np.uint64(50), np.arange(len(counts) + 1, dtype=np.uint64))
     return mix(keys & np.uint64((1 << 50) - 1)), bounds
@@ -238,7 +238,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     Documents are linked when their sets of ``size``-word shingles share at
     least ``percent`` per cent of their union; a component is named after its
     smallest doc_id, the one that is kept.  Null and empty texts have no
-    shingles and stand alone.  Ids must be unique and not null.
+    shingles and stand alone.  Ids must not be null; a row given again is
+    returned again, with the same values.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sets = stored(summarise(docs, size), "shingle_sets")
@@ -263,10 +264,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     links = stored(links.union(_apart(buckets.select("bucket", "id"), classes, texts, component, size, percent)), "links")
     component = connected_components(links)
 
-    members = filled.select("doc_id", "content", "n").join(first, ["content", "n"]).select("doc_id", "id")
-    named = members.join(component, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
-    out = sets.select("doc_id", F.col("n").alias("n_shingles")).join(named, "doc_id", "left")
-    out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    out = sets.join(first, ["content", "n"], "left").join(component, "id", "left")
+    out = out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id"))
     return out.withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 10_000
 SPACES = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -84,10 +85,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` holding about ``limit`` bytes of text; a longer text stays whole."""
+    """Consecutive rows of ``batch``, at most SLICE_ROWS with about ``limit`` bytes of text; a longer text stays whole."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
+    number = np.arange(len(group)) // SLICE_ROWS
+    cuts = [0, *(np.flatnonzero(np.diff(group) | np.diff(number)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
