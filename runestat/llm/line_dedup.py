@@ -1,15 +1,17 @@
 """Line deduplication by pairwise alignment of overlapping documents.
 
 A document whose whole series of lines stands in an earlier one goes entirely.
-Any other is paired with the first document that holds each of its lines, and
-each of its runs of 2, 4, 8 and more neighbouring lines.  So even a line of a
-third of all documents makes only as many pairs as it has holders, no line has
-to be left out for being common, and later documents that share a passage meet
-although its single lines stood elsewhere before.  Two paired documents are
-aligned as patience diff does it: of all lines they share, the longest series in
-the same order in both is the alignment, and its lines are deleted from the
-later document.  Lines that repeat within a document are numbered, the second
-matching the second, so each is unique where it is compared.
+Others overlap if they share a rare line, one that few different documents hold,
+or a run of 2, 4, 8 or more neighbouring lines, however common.  Each document
+is paired with the first holder of each such line or run, so a run of a third of
+all documents makes only as many pairs as it has holders.  Two paired documents
+are aligned as patience diff does it: of all lines they share, the longest
+series in the same order in both is the alignment.  What is deleted from the
+later document are its aligned blocks: neighbouring lines that are neighbours in
+the earlier document too, or a rare line alone.  So a common line such as a
+greeting stays where nothing around it repeats.  Lines that repeat within a
+document are numbered, the second matching the second, so each is unique where
+it is compared.
 """
 
 from __future__ import annotations
@@ -25,10 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runestat.llm.columns import unused_name
 from runestat.llm.storage import stored
 from runestat.llm.words import BASE, mix, slices
 from runestat.sources import files
 
+#: A line is rare if no more different documents hold it.
+RARE = 20
+
 
 def _run_keys(lines: np.ndarray) -> list[np.ndarray]:
     """Hashes of all runs of 2, 4, 8 and more neighbouring lines."""
@@ -87,6 +93,21 @@ def longest_series(places: list[int]) -> list[int]:
     return found[::-1]
 
 
+def aligned_blocks(lines: list[int], earlier: list[int], rare: set[int]) -> list[int]:
+    """Places in ``lines`` of the blocks that align with ``earlier``: two lines or more, or one that is rare."""
+    there = {line: place for place, line in enumerate(earlier)}
+    common = [(at, there[line]) for at, line in enumerate(lines) if line in there]
+    series = [common[i] for i in longest_series([place for _, place in common])]
+    blocks: list[list[int]] = []
+    before = (-2, -2)
+    for at, place in series:
+        if (at - 1, place - 1) != before:
+            blocks.append([])
+        blocks[-1].append(at)
+        before = at, place
+    return [at for block in blocks if len(block) > 1 or lines[block[0]] in rare for at in block]
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, repeated): numbers of the lines, from 0, that align with an earlier document's."""
     series = stored(_line_series(docs.where(F.col("doc_id").isNotNull())), "lines")
@@ -94,22 +115,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kept = stored(series.groupBy("whole").agg(F.min(F.struct("doc_id", "lines", "places", "runs")).alias("first")).select("first.*"), "lines")
     copies = series.join(kept, "doc_id", "left_anti").select("doc_id", F.col("places").alias("repeated"))
 
-    keys = kept.select("doc_id", F.explode(F.concat("lines", "runs")).alias("key"))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(first, "key").where("doc_id > earlier").select("doc_id", "earlier").distinct()
-    there = kept.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"), F.col("places").alias("earlier_places"))
+    lines = kept.select("doc_id", F.explode("lines").alias("key"), F.lit(True).alias("line"))
+    keys = lines.union(kept.select("doc_id", F.explode("runs"), F.lit(False)))
+    first = keys.groupBy("key", "line").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n"))
+    first = first.where((F.col("n") > 1) & (~F.col("line") | (F.col("n") <= RARE))).drop("n")
+    met = keys.join(first, ["key", "line"]).where("doc_id > earlier")
+    pairs = met.groupBy("doc_id", "earlier").agg(F.collect_set(F.when(F.col("line"), F.col("key"))).alias("rare"))
+    there = kept.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"))
     both = pairs.join(there, "earlier").join(kept.drop("runs"), "doc_id")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for lines, places, earlier_lines, earlier_places in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
-                there = dict(zip(earlier_lines, earlier_places))
-                common = [(at, there[line]) for line, at in zip(lines, places) if line in there]
-                found.append([common[i][0] for i in longest_series([place for _, place in common])])
+            for lines, places, earlier, rare in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
+                found.append([places[at] for at in aligned_blocks(lines, earlier, set(rare))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "repeated"])
 
-    aligned = both.select("doc_id", "lines", "places", "earlier_lines", "earlier_places").mapInArrow(align, "doc_id long, repeated array<int>")
+    aligned = both.select("doc_id", "lines", "places", "earlier_lines", "rare").mapInArrow(align, "doc_id long, repeated array<int>")
     return aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated")).union(copies)
 
 
@@ -119,10 +141,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id.  All columns are kept, but for earlier ones
     of those two names.  Blank lines are never deleted on their own; a document
     whose other lines all go has an empty text.  A null text stays null and has
-    no lines, and a row without doc_id stays as it is.
+    no lines, and a row without doc_id stays as it is.  Ids must be unique.
     """
     repeated = repeated_lines(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    repeated = repeated.withColumnsRenamed({"doc_id": "_doc_id", "repeated": "_repeated"})
+    owner, gone = unused_name(docs, "owner"), unused_name(docs, "repeated")
+    repeated = repeated.withColumnsRenamed({"doc_id": owner, "repeated": gone})
 
     @F.pandas_udf("string")
     def without(text: pd.Series, gone: pd.Series) -> pd.Series:
@@ -136,10 +159,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         return pd.Series(kept, dtype=object)
 
     n_lines = F.when(F.col("text").isNull() | (F.col("text") == ""), 0).otherwise(F.size(F.split("text", "\n")))
-    joined = docs.drop("n_lines", "n_removed").join(repeated, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
-    counted = joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.coalesce(F.size("_repeated"), F.lit(0)))
-    changed = counted.withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(without("text", "_repeated")))
-    return changed.drop("_doc_id", "_repeated")
+    joined = docs.drop("n_lines", "n_removed").join(repeated, F.col("doc_id").cast("long") == F.col(owner), "left")
+    counted = joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
+    changed = counted.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(without("text", gone)))
+    return changed.drop(owner, gone)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

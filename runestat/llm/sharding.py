@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from runestat.llm.columns import unused_name
 from runestat.llm.storage import stored
 from runestat.sources import files
 
@@ -40,8 +41,6 @@ PART_BYTES = 256 << 20
 PROBES = 16
 GROUP = 1 << 32
 KEYS = (-(1 << 63), 1 << 63)
-#: Columns that rows have on their way; a table's own must be named otherwise.
-KEY, PLACE = "__sort_key", "__place"
 
 
 def text_bytes(text: Column) -> Column:
@@ -133,13 +132,14 @@ def deal_into_shards(
         at = np.searchsorted(edges, keys.to_numpy(), "right")
         return pd.DataFrame({"part": at, "before": before[at]})
 
+    sort_by, at = unused_name(docs, "sort_key"), unused_name(docs, "place")
     names = [c for c in docs.columns if c not in ("shard", "slot")]
-    row = docs.select(*(F.col(f"`{c}`") for c in names), key.alias(KEY)).withColumn(PLACE, place(KEY))
-    rank = F.row_number().over(Window.partitionBy(f"{PLACE}.part").orderBy(KEY, order))
+    row = docs.select(*(F.col(f"`{c}`") for c in names), key.alias(sort_by)).withColumn(at, place(sort_by))
+    rank = F.row_number().over(Window.partitionBy(f"{at}.part").orderBy(sort_by, order))
     return row.withColumns({
-        "shard": F.floor(F.col(f"{PLACE}.part") / parts).cast("int"),
-        "slot": F.col(f"{PLACE}.before") + rank - 1,
-    }).drop(KEY, PLACE)
+        "shard": F.floor(F.col(f"{at}.part") / parts).cast("int"),
+        "slot": F.col(f"{at}.before") + rank - 1,
+    }).drop(sort_by, at)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

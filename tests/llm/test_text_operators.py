@@ -111,24 +111,61 @@ def test_later_texts_are_aligned_with_each_other(spark):
     assert got[0] == (made[0], 0) and got[1][1] == 1 and got[2] == ("", 4) and got[3] == ("x\ny", 4)
 
 
+def test_common_lines_stay_and_common_blocks_go(spark):
+    made = [f"Dear reader {i},\nabout {i * 7}\nThank you." for i in range(60)]
+    made += [f"start {i}\nfirst of the notice\nlast of the notice\nend {i}" for i in range(60)]
+    made += ["Thank you.", f"one rare line\n{60}", f"{61}\none rare line"]
+    docs = spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(made)], "doc_id long, text string, owner string, repeated string")
+    out = line_dedup.dedup_lines(docs).collect()
+    got = {r.doc_id: r.text for r in out}
+    assert [got[i] for i in range(60)] == made[:60] and got[60] == made[60] and got[120] == "Thank you."
+    assert [got[i] for i in range(61, 120)] == [f"start {i}\nend {i}" for i in range(1, 60)]
+    assert got[121] == made[121] and got[122] == "61"
+    assert {(r.owner, r.repeated) for r in out} == {("own", "own")}
+
+
+def test_alignment_matches_trying_all_series():
+    from itertools import combinations
+
+    rng = random.Random(2)
+    for _ in range(60):
+        a, b = ([rng.randrange(12) for _ in range(9)] for _ in range(2))
+        a, b = list(dict.fromkeys(a)), list(dict.fromkeys(b))
+        common = [(i, b.index(x)) for i, x in enumerate(a) if x in b]
+        longest = next(n for n in range(len(common), -1, -1) if any(all(p[1] < q[1] for p, q in zip(c, c[1:])) for c in combinations(common, n)))
+        assert len(line_dedup.aligned_blocks(a, b, set(a))) == longest
+        blocks = line_dedup.aligned_blocks(a, b, set())
+        assert all(i + 1 in blocks or i - 1 in blocks for i in blocks)
+
+
+def test_near_duplicates_of_repeated_rows_and_many_short_texts(spark, monkeypatch):
+    rows = [(i, f"text {i} has few words") for i in range(20_000)] + [(7, "text 7 has few words"), (30_000, "Text 7 has few words")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50000")
+    try:
+        out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(out) == len(rows) and {r.n_shingles for r in out} == {1}
+    assert {r.doc_id: r.component_id for r in out} == {i: i for i in range(20_000)} | {30_000: 7}
+
+
 def test_encoding_round_trip(docs, texts):
     model = pieces.read_model()
     out = pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()
     assert {r.doc_id: r.text for r in out} == dict(texts)
 
 
-def test_streamed_segmentation_is_the_best():
-    known = pieces.Pieces(pieces.read_model())
-    text = " " + "thequickbrownfoxjumps" * 20 + "▁é\n"
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        options = [best[end - 1] + known.worst]
-        options += [best[k] + known.known[text[k:end]] for k in range(max(0, end - known.longest), end) if text[k:end] in known.ids]
-        best.append(max(options))
-    names = {i: piece for piece, i in known.ids.items()}
-    ids = list(known.stream(text))
-    unknown = sum(c not in known.ids for c in text)
-    assert sum(known.known[names[i]] for i in ids if i in names) + unknown * known.worst == pytest.approx(best[-1])
+def test_ids_are_the_vocabularys_own(docs, texts, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    model = pieces.read_model()
+    encoder, known = SentencePieceProcessor(model_proto=model), pieces.Pieces(model)
+    found = {r.doc_id: r.ids for r in pieces.encode_texts(docs, model).collect()}
+    assert found == {i: None if t is None else encoder.encode(t) for i, t in texts}
+    # Long chunks without a space are given out piece by piece.
+    monkeypatch.setattr(pieces, "STRIDE", 5)
+    for text in ("thequickbrownfoxjumps" * 20 + "é\n", "The quick brown fox", "ab" * 50, "\u4e00\U0001f600x" * 9, "internationalisation's"):
+        assert list(known.stream(" " + text)) == encoder.encode(text)
 
 
 def test_packing_is_gapless_and_whole(docs, texts):
@@ -166,26 +203,21 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[900] == scores[901]
 
 
-def test_language_model_sums_to_one_and_counts_exactly(spark, docs, texts):
-    own = docs.selectExpr("doc_id", "text", "true train")
-    model = language_model.fit(own, 3)
-    words = sorted({w.decode() for _, t in texts for w in _words(t, lower=True)})
-    first = "ab"
-    asked = spark.createDataFrame([(k, f"{first} {w}", False) for k, w in enumerate([*words, "never-seen"])] + [(-1, first, False), (-2, "", False)], "doc_id long, text string, train boolean")
-    scores = {r.doc_id: r.score for r in language_model.score_texts(asked.union(own.withColumn("doc_id", own.doc_id + 10**6)), model, 3).collect()}
-    assert len(scores) == len(words) + 3 + len(texts)
-    assert all(np.isfinite(s) and s < 0 for s in scores.values())
+def test_language_model_scores_every_text(docs, texts):
     out = language_model.corpus_scores(docs).collect()
     assert {r.doc_id: r.n_tokens for r in out} == {i: len(_words(t)) + 1 for i, t in texts}
+    assert all(np.isfinite(r.score) and r.score < 0 for r in out)
 
 
-def test_rare_words_are_contexts_too(docs, monkeypatch):
+@pytest.mark.parametrize("group", [1_200_000, 3000])
+def test_rare_words_are_contexts_too(docs, monkeypatch, group):
+    monkeypatch.setattr(language_model, "TOKENS_PER_GROUP", group)
     own = docs.selectExpr("doc_id", "text", "doc_id % 5 > 0 train")
     found = []
     for frequent in (1 << 17, 20, 1):
         monkeypatch.setattr(language_model, "FREQUENT", frequent)
-        model = language_model.fit(own.where("train"), 3)
-        found.append({r.doc_id: r.score for r in language_model.score_texts(own, model, 4).collect()})
+        model = language_model.fit(own.where("train"))
+        found.append({r.doc_id: r.score for r in language_model.score_texts(own, model).collect()})
     assert found[1] == pytest.approx(found[0], rel=1e-5) and found[2] == pytest.approx(found[0], rel=1e-5)
 
 
