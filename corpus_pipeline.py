@@ -8,29 +8,41 @@ sequences.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runestat.llm import line_dedup, near_duplicates, packing, quality, substring_dedup
+from runestat.llm.columns import unused_name
 from runestat.llm.storage import stored
 from runestat.sources import files
 
 
+def _kept_aside(docs: DataFrame, names: tuple[str, ...], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)``, which adds columns ``names``, with the columns that ``docs`` itself has under these names."""
+    aside = {name: unused_name(docs, f"own_{name}") for name in names if name in docs.columns}
+    changed = change(docs.withColumnsRenamed(aside)).drop(*names)
+    return changed.withColumnsRenamed({aside[name]: name for name in aside}).select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier fitted on ``labels`` doesn't reject."""
     machine = quality.train(docs, files.read_table(spark, sf_dir, "labels"))
-    return quality.with_score(docs, machine).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
+    return _kept_aside(docs, ("score",), lambda own: quality.with_score(own, machine).where(F.col("score") >= quality.THRESHOLD))
 
 
-def _shortened(changed: DataFrame, columns: list[str]) -> DataFrame:
+def _shortened(changed: DataFrame) -> DataFrame:
     """Documents after a removal, with their new lengths; those that lost all their text go."""
     left = changed.where((F.col("n_removed") == 0) | (F.trim(F.col("text")) != ""))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(columns)
+    if "n_chars" not in left.columns:
+        return left
+    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines they share with earlier ones."""
-    return _shortened(line_dedup.dedup_lines(docs), docs.columns)
+    """Documents without the blocks of lines they share with earlier ones."""
+    return _kept_aside(docs, ("n_lines", "n_removed"), lambda own: _shortened(line_dedup.dedup_lines(own)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere too."""
-    return _shortened(substring_dedup.remove_repeats(docs), docs.columns)
+    return _kept_aside(docs, ("n_words", "n_removed"), lambda own: _shortened(substring_dedup.remove_repeats(own)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
