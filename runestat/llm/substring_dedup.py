@@ -204,11 +204,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Every occurrence goes, the first too.  What is left keeps its own white
     space.  All columns are kept, but for earlier ones of those two names.  A
-    null text stays null and has no words; ids must be unique and not null.
+    null text stays null and has no words.  Ids must be unique; a row without one
+    stays as it is.
     """
     # Dealt by id once, for cutting passages and for removing them.
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(shards, "doc_id")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    carried = [F.struct(*others).alias("others")] if others else []
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried).repartition(shards, "doc_id")
     spans = _merged(repeated_spans(own, window))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
@@ -237,9 +240,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((left, len(gone), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    changed = own.join(spans, "doc_id", "left").select("doc_id", without("text", "spans").alias("new")).select("doc_id", "new.*")
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    return docs.select("doc_id", *others).join(changed, "doc_id") if others else changed
+    changed = own.join(spans, "doc_id", "left").withColumn("new", without("text", "spans"))
+    return changed.select("doc_id", *(["others.*"] if others else []), "new.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
