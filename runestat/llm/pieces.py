@@ -191,7 +191,6 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
         for batch in (s for b in batches for s in slices(b, "text")):
             ids = [None if t is None else np.frombuffer(pieces.encode(t), "<i4") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
-        pieces.cache.clear()
 
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(encode, f"doc_id {dict(docs.dtypes)[id_column]}, ids array<int>")
 
