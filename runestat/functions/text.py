@@ -79,6 +79,26 @@ def element_inner_html(html_col: Column, tag: str = "p", css_class: str = "power
 TAG_REST = "(?:[^>=]++|=\\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>"
 
 
+def opening_tag(tag: str) -> str:
+    """Java regex for an opening ``<tag>``, in any case and with any attributes."""
+    return f"(?i:<{re.escape(tag)})(?=[ \\t\\r\\n\\f/>]){TAG_REST}"
+
+
+def closing_tag(tag: str) -> str:
+    """Java regex for ``</tag>`` in any case."""
+    return f"(?i:</{re.escape(tag)}[ \\t\\r\\n\\f]*>)"
+
+
+def elements_inner_html(html_col: Column, tag: str) -> Column:
+    """Inner HTML of every ``tag`` element, in document order, each up to the next closing tag.
+
+    As in :func:`element_inner_html`, an element may begin inside one that
+    isn't closed, and comments and script or style blocks hold none.
+    """
+    visible = F.regexp_replace(html_col, NON_MARKUP, "")
+    return F.regexp_extract_all(visible, F.lit(f"(?s){opening_tag(tag)}(?=(.*?){closing_tag(tag)})"), F.lit(1))
+
+
 def strip_tags(fragment: Column) -> Column:
     """Replace ``<br>`` tags by a space and delete all other tags and comments."""
     no_comments = F.regexp_replace(fragment, "(?s)<!--.*?-->", "")
@@ -124,12 +144,14 @@ def decode_entities(text: Column) -> Column:
     return F.coalesce(unescape_html(rare), decode_common_entities(text))
 
 
+def single_spaced(text: Column) -> Column:
+    """Collapse whitespace runs to one space and trim both ends."""
+    return F.regexp_replace(F.regexp_replace(text, WHITESPACE_CLASS + "+", " "), "^ | \\z", "")
+
+
 def normalize_keywords(text: Column) -> Column:
     """Lower-case, delete commas, collapse whitespace runs to one space, trim."""
-    lowered = F.lower(text)
-    no_commas = F.translate(lowered, ",", "")
-    single = F.regexp_replace(no_commas, WHITESPACE_CLASS + "+", " ")
-    return F.regexp_replace(single, "^ | \\z", "")
+    return single_spaced(F.translate(F.lower(text), ",", ""))
 
 
 def keyword_block(html_col: Column, tag: str = "p", css_class: str = "powerstat") -> Column:
@@ -151,10 +173,10 @@ def with_keyword_text(
     return staged.withColumn(out_col, normalize_keywords(decode_entities(F.col(block)))).drop(block)
 
 
-def split_keywords(text: Column) -> Column:
+def split_keywords(text: Column, separator: str = " ") -> Column:
     """Keyword list of a normalised keyword string; empty for null or ``''``."""
     empty = F.array().cast("array<string>")
-    return F.when(text.isNull() | (text == ""), empty).otherwise(F.split(text, " ", -1))
+    return F.when(text.isNull() | (text == ""), empty).otherwise(F.split(text, separator, -1))
 
 
 def split_on_spaces(line: Column) -> Column:

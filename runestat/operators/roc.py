@@ -122,27 +122,32 @@ def roc_auc(df: DataFrame, score: str, label: str, positive: int = 1, buckets: i
     )
 
 
-def auc_by_group(df: DataFrame, group: str, score: str, label: str, positive: int = 1, buckets: int | None = None) -> DataFrame:
-    """(``group``, auc) of several scores at once, each as exact as that of :func:`roc_auc`.
+def with_at_or_above(counts: DataFrame, group: str, value: str, held: str, buckets: int | None = None) -> DataFrame:
+    """``counts`` with ``at_or_above``: the sum of ``held`` over its group's rows with this ``value`` or a higher one.
 
-    The scores of each group are cut into ordered buckets of their own, and all
+    The values of each group are cut into ordered buckets of their own, and all
     running sums are taken together, so the number of groups adds no passes.
     """
+    n = buckets or _bucket_count(counts.sparkSession)
+    cuts = counts.groupBy(group).agg(F.percentile_approx(value, [i / n for i in range(1, n)] or [0.5], 1000).alias("cuts"))
+    below = F.size(F.filter("cuts", lambda cut: cut < F.col(value)))
+    bucketed = join_small(counts, cuts, group, "inner").withColumn("bucket", below).drop("cuts")
+    higher = Window.partitionBy(group).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(group, "bucket").agg(F.sum(held).alias("in_bucket"))
+    totals = totals.select(group, "bucket", F.coalesce(F.sum("in_bucket").over(higher), F.lit(0)).alias("above"))
+    within = Window.partitionBy(group, "bucket").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, 0)
+    running = bucketed.withColumn("within", F.sum(held).over(within)).join(totals, [group, "bucket"])
+    return running.select(*counts.columns, (F.col("above") + F.col("within")).alias("at_or_above"))
+
+
+def auc_by_group(df: DataFrame, group: str, score: str, label: str, positive: int = 1, buckets: int | None = None) -> DataFrame:
+    """(``group``, auc) of several scores at once, each as exact as that of :func:`roc_auc`."""
     s, is_pos = F.col(score), F.col(label) == positive
     kept = df.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isNotNull())
     counts = checkpointed(kept.groupBy(group, s.alias("score")).agg(F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")))
-    n = buckets or _bucket_count(df.sparkSession)
-    cuts = counts.groupBy(group).agg(F.percentile_approx("score", [i / n for i in range(1, n)] or [0.5], 1000).alias("cuts"))
-    below = F.size(F.filter("cuts", lambda cut: cut < F.col("score")))
-    bucketed = join_small(counts, cuts, group, "inner").withColumn("bucket", below).drop("cuts")
-    higher = Window.partitionBy(group).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    totals = bucketed.groupBy(group, "bucket").agg(F.sum("pos").alias("held"))
-    totals = totals.select(group, "bucket", F.coalesce(F.sum("held").over(higher), F.lit(0)).alias("tp0"))
-    within = Window.partitionBy(group, "bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    running = bucketed.withColumn("tp", F.sum("pos").over(within)).join(totals, [group, "bucket"])
-    won = F.sum(F.col("neg") * (F.col("tp0") + F.col("tp") - F.col("pos") / 2.0))
+    won = F.sum(F.col("neg") * (F.col("at_or_above") - F.col("pos") / 2.0))
     pairs = F.sum("pos").cast("double") * F.sum("neg")
-    return running.groupBy(group).agg(F.try_divide(won, pairs).alias("auc"))
+    return with_at_or_above(counts, group, "score", "pos", buckets).groupBy(group).agg(F.try_divide(won, pairs).alias("auc"))
 
 
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> float:

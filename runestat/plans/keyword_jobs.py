@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runestat import workspace
 from runestat.functions.keys import parse_key
-from runestat.operators import count_files, keywords, reports
+from runestat.operators import count_files, keywords, record_parts, reports
 from runestat.sources import files
 
 # Report parameters.
@@ -239,6 +239,21 @@ def implement_weapon_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_ratio(_records(spark, data_dir), "implement", "weapon")
 
 
+def ability_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled lines of every record, such as target and hit, as rows of label and detail."""
+    return record_parts.ability_details(_records(spark, data_dir))
+
+
+def keyword_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records holding each whole keyword, such as 'melee reach 2', per category and level."""
+    return record_parts.keyword_phrases(_records(spark, data_dir))
+
+
+def sourcebook_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each class per source book, with the class's family."""
+    return record_parts.sourcebook_support(_records(spark, data_dir), _families(spark, data_dir))
+
+
 def classes_without_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of accepted records that the family lookup does not know, with record counts."""
     return keywords.classes_without_family(_records(spark, data_dir), _families(spark, data_dir))

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runestat import workspace
-from runestat.operators import classifier, roc, splits
+from runestat.operators import classifier, ensemble, roc, splits
 from runestat.plans.passenger_jobs import passengers
 from runestat.sources import files, versioned
+from runestat.workspace import checkpointed
 
 ID = classifier.ID
 LABEL = classifier.LABEL
@@ -161,6 +162,25 @@ def compare_planned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(found, "model string, train_auc double, validation_auc double")
 
 
+def ensembles_root(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder of the ensembles fitted for ``data_dir``; the newest version counts."""
+    return workspace.stable_dir(spark, "models/ensemble", data_dir)
+
+
+def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation ROC AUC of several classifiers and of an ensemble of them.
+
+    The ensemble, weighted on the whole validation side, is saved with its
+    members and their feature steps as one pipeline.
+    """
+    train, validation = _sides(spark, data_dir)
+    members = ensemble.fit_members(saved_model(spark, data_dir), train)
+    scored = checkpointed(members.transform(validation).select(ID, LABEL, "member_scores"))
+    whole = PipelineModel([*members.stages, ensemble.fit_weights(scored)])
+    versioned.add_version(spark, ensembles_root(spark, data_dir), whole.save)
+    return ensemble.validation_aucs(scored)
+
+
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, P(1) and predicted class of every validation row under the tuned model."""
     model = saved_model(spark, data_dir)

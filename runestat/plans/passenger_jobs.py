@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runestat.operators import classifier, profiling, roc, splits
+from runestat.operators import classifier, drift, profiling, roc, splits
 from runestat.sources import files
 
 ID = classifier.ID
@@ -47,6 +47,12 @@ def label_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_rate(passengers(spark, data_dir), ["Sex", "Pclass"], LABEL)
 
 
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the unlabeled rows differs from the training side, to check before scoring."""
+    new = files.read_table(spark, data_dir, "passengers_unlabeled")
+    return drift.input_drift(training_rows(spark, data_dir), new, ["Sex", "Pclass", "Embarked"], classifier.NUMERIC)
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare quartiles per ticket class."""
     return profiling.approx_quantiles(
