@@ -161,7 +161,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     n_lines = F.when(F.col("text").isNull() | (F.col("text") == ""), 0).otherwise(F.size(F.split("text", "\n")))
     joined = docs.drop("n_lines", "n_removed").join(repeated, F.col("doc_id").cast("long") == F.col(owner), "left")
     counted = joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
-    changed = counted.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(without("text", gone)))
+    # Only texts that change go to Python, and once: a filter on the result would run a deterministic function again.
+    shorter = without.asNondeterministic()(F.when(F.col(gone).isNotNull(), F.col("text")), gone)
+    changed = counted.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(shorter))
     return changed.drop(owner, gone)
 
 

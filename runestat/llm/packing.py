@@ -57,7 +57,8 @@ class WordEncoder:
     are those of its words in turn.  Words are told apart by their hashes, a
     column at a time, and only new ones are tokenised.  Letters are read in
     lower case and apart from a mark behind them, and a word of letters only
-    goes straight to the tokenizer's model.
+    goes straight to the tokenizer's model.  Known words are kept as arrays,
+    sorted by hash, as a process holds them between its tasks too.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -66,7 +67,22 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = _byte_letters()
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Keep the ids of ``words``, which are new and sorted by their ``hashes``."""
+        parts = [self.ids_of(word) for word in words]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        at = np.searchsorted(self.known, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.known = np.insert(self.known, at, hashes)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(parts), "<u4"))
 
     def ids_of(self, word: str) -> bytes:
         # Letter by letter, as the tokenizer does it: a sigma looks the same at the end of a word.
@@ -84,20 +100,17 @@ class WordEncoder:
         words = words_of(texts)
         distinct, first, own = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        data = words.data.tobytes()
-        parts = []
-        for word, start, end in zip(distinct.tolist(), words.starts[first].tolist(), words.ends[first].tolist()):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.known[word] = self.ids_of(data[start:end].decode())
-            parts.append(ids)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        starts = (np.cumsum(sizes) - sizes)[own]
-        sizes = sizes[own]
+            self.forget()
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            data = words.data.tobytes()
+            places = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self.learn(distinct[new], [data[start:end].decode() for start, end in places])
+        at = np.searchsorted(self.known, distinct)[own]
+        starts, sizes = self.starts[at], self.sizes[at]
         ends = np.append(0, np.cumsum(sizes))
         places = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
-        return np.frombuffer(b"".join(parts), "<u4")[places], ends[words.bounds]
+        return self.ids[places], ends[words.bounds]
 
 
 @lru_cache(maxsize=1)

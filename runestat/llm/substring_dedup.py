@@ -240,7 +240,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((left, len(gone), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    changed = own.join(spans, "doc_id", "left").withColumn("new", without("text", "spans"))
+    # A filter on the result would run a deterministic function again.
+    changed = own.join(spans, "doc_id", "left").withColumn("new", without.asNondeterministic()("text", "spans"))
     return changed.select("doc_id", *(["others.*"] if others else []), "new.*")
 
 

@@ -26,3 +26,10 @@ def test_classifier_stage_keeps_an_own_score(spark, tmp_path):
     assert kept.columns == docs.columns
     found = kept.collect()
     assert {r.score for r in found} == {"own"} and {r.doc_id for r in found} >= set(range(1, 60, 2))
+
+
+def test_texts_are_shortened_once(spark):
+    docs = spark.createDataFrame([(i, f"one line\nand text {i}", 20) for i in range(4)], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_repeated_passages):
+        plan = stage(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
